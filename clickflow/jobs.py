@@ -236,3 +236,99 @@ def run_layer_job(spark: SparkSession, data_dir: str, run_date: str = "2024-12-0
 
 
 __all__ = ["DEFAULT_LOAD_TIME", "REPORT_MONTHS", "percent_rate", "utc_date"]
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+# Distinct (product_id, category_code, brand).
+PRODUCT_DIMENSION_SQL = "SELECT DISTINCT product_id, category_code, brand FROM shop_events"
+
+# Distinct user ids, NULL once.
+USER_DIMENSION_SQL = "SELECT DISTINCT user_id FROM shop_events"
+
+# Every event paired with every dimension row of its product.
+EVENTS_PRODUCT_JOIN_SQL = """
+SELECT e.event_time, e.event_type, e.product_id, e.category_code, e.brand, e.price, e.user_id, e.user_session,
+       d.category_code AS dim_category_code, d.brand AS dim_brand
+FROM shop_events e
+JOIN (SELECT DISTINCT product_id, category_code, brand FROM shop_events) d ON d.product_id = e.product_id
+"""
+
+# Events left-joined to the user dimension: the events themselves.
+EVENTS_USER_LEFT_JOIN_SQL = """
+SELECT e.event_time, e.event_type, e.product_id, e.category_code, e.brand, e.price, e.user_id, e.user_session
+FROM shop_events e LEFT JOIN (SELECT DISTINCT user_id FROM shop_events) u ON u.user_id = e.user_id
+"""
+
+# Full outer join of events and the product dimension with one merged key.
+EVENTS_PRODUCT_FULL_JOIN_SQL = """
+SELECT COALESCE(e.product_id, d.product_id) AS product_id, e.event_time, e.event_type, e.category_code, e.brand,
+       e.price, e.user_id, e.user_session, d.category_code AS dim_category_code, d.brand AS dim_brand
+FROM shop_events e
+FULL OUTER JOIN (SELECT DISTINCT product_id, category_code, brand FROM shop_events) d ON d.product_id = e.product_id
+"""
+
+# Job C silver with the default load time.
+_SILVER_SQL = f"""
+SELECT * EXCLUDE (rn), TIMESTAMPTZ '2024-12-01 00:00:00+00' AS ingestion_ts,
+       COALESCE(string_split(category_code, '.')[-1], 'Other') AS product_name
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_session, event_time
+    ORDER BY event_time NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST,
+             category_code NULLS FIRST, brand NULLS FIRST, price NULLS FIRST,
+             user_id NULLS FIRST, user_session NULLS FIRST) AS rn
+  FROM shop_events WHERE price > 0
+) WHERE rn = 1
+"""
+
+# Per-event features over job C's silver.
+EVENT_FEATURES_SQL = f"""
+SELECT event_time, event_type, product_id, category_code, brand, price, user_id, user_session,
+       ingestion_ts, product_name,
+       CAST(hour(timezone('UTC', event_time)) AS INTEGER) AS hour,
+       CAST(dayofweek(timezone('UTC', event_time)) + 1 AS INTEGER) AS day_of_week,
+       ln(price + 1) AS price_log,
+       CAST(floor(epoch(event_time)) - floor(epoch(min(event_time) OVER (PARTITION BY user_id))) AS BIGINT)
+         AS time_since_first_view
+FROM ({_SILVER_SQL})
+"""
+
+# Rows per (is_weekend, event_type) over job C's silver.
+WEEKEND_ACTIVITY_SQL = f"""
+SELECT dayofweek(timezone('UTC', event_time)) IN (0, 6) AS is_weekend, event_type, count(*) AS count
+FROM ({_SILVER_SQL}) GROUP BY 1, 2
+"""
+
+# Purchases per 100 views on weekend days versus weekdays over job C's silver.
+WEEKEND_CONVERSION_RATE_SQL = f"""
+SELECT is_weekend, views, purchases,
+       (CASE WHEN views = 0 THEN 0.0 ELSE CAST((20000 * purchases + views) // (2 * views) AS DOUBLE) / 100.0 END)
+         AS conversion_rate
+FROM (
+  SELECT dayofweek(timezone('UTC', event_time)) IN (0, 6) AS is_weekend,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM ({_SILVER_SQL}) GROUP BY 1
+)
+"""
+
+
+# ------------------------------------------------------------ landed files
+
+def landing_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type landed lines; write the quarantine and the good rows; return the good rows."""
+    from clickflow.sources import landing
+
+    use_utc(spark)
+    root = new_work_dir(spark, "landing_ingest")
+    parsed = landing.parse_lines(read_landing(spark, data_dir))
+    landing.ingest(parsed, f"{root}/bronze", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/bronze")
+
+
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.sources import landing
+
+    use_utc(spark)
+    return landing.file_audit(landing.parse_lines(read_landing(spark, data_dir)))
