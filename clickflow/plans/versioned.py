@@ -170,6 +170,32 @@ class VersionedTable:
         self._check_readable(v)
         return self._with_identity(v).select(*self.columns)
 
+    def read_version_dates(self, v: int, dates: list[dt.date]) -> DataFrame:
+        """The rows of version ``v`` whose event date is one of ``dates``.
+
+        The base is partitioned by event date, so only those partitions are read.
+        """
+        self._check_readable(v)
+        rows = self._with_identity(v)
+        return rows.where(F.col(_DATE).isin(dates)).select(*self.columns)
+
+    def changed_dates(self, v: int) -> list[dt.date]:
+        """Event dates of the rows version ``v`` replaced and of the rows it added.
+
+        Bounded by the calendar span of a batch, so collecting them is cheap.
+        """
+        parts = []
+        for kind in ("rows", "closed"):
+            df = self._changes(kind, v - 1, v)
+            if df is not None:
+                parts.append(df.select(_DATE))
+        if not parts:
+            return []
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return sorted(r[0] for r in out.distinct().collect() if r[0] is not None)
+
     def version_at(self, ts: dt.datetime) -> int:
         """The highest version whose time is at or before ``ts``."""
         eligible = [ver for ver, when, _ in self._versions() if when <= ts]
@@ -227,7 +253,9 @@ class VersionedTable:
         self._write(matched_rows(touched, src, keys), f"{staging}/matched")
         matched = self.spark.read.parquet(f"{staging}/matched")
 
-        closed = matched.select(F.col(f"t_{_V}").alias(_V), F.col(f"t_{_RID}").alias(_RID))
+        closed = matched.select(
+            F.col(f"t_{_V}").alias(_V), F.col(f"t_{_RID}").alias(_RID), F.col(f"t_{_DATE}").alias(_DATE)
+        )
         self._write(closed, f"{self.root}/closed/{_CV}={v}")
 
         replacements = matched.select(*[F.col(f"s_{c}").alias(c) for c in self.columns]).withColumn(
@@ -257,6 +285,11 @@ class VersionedTable:
         done = logged.unionByName(self.rejected().select("batch_id")).distinct().collect()
         return {int(r[0]) for r in done}
 
+    def batch_versions(self) -> list[tuple[int, int]]:
+        """``(version, batch_id)`` of every version a batch made, in version order."""
+        rows = self.log().where(F.col("batch_id").isNotNull()).select("version", "batch_id").orderBy("version")
+        return [(int(r[0]), int(r[1])) for r in rows.collect()]
+
     def apply_batches(self, updates: DataFrame, keys: list[str]) -> list[int]:
         """Apply each batch of ``updates`` not yet processed, in ``batch_id`` order.
 
