@@ -332,3 +332,74 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     use_utc(spark)
     return landing.file_audit(landing.parse_lines(read_landing(spark, data_dir)))
+
+
+# ------------------------------------------------------------ corrections and versions
+
+# Instants the version jobs use when the caller gives none.
+AS_OF_TIME = dt.datetime(2024, 12, 3, 12, 0, 0)
+RETENTION_NOW = dt.datetime(2024, 12, 11, 0, 0, 0)
+
+
+def _corrected(spark: SparkSession, data_dir: str):
+    from clickflow.plans import corrections
+    from clickflow.sources.tables import read_updates
+
+    events = _events(spark, data_dir)
+    return corrections.corrected_table(
+        spark, events, read_updates(spark, data_dir), new_work_dir(spark, "corrected_events")
+    )
+
+
+def upsert_by_user_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log with all corrections merged on (user_id, event_time), written and read back."""
+    from clickflow.plans import corrections
+    from clickflow.sources.tables import read_updates
+
+    path = f"{new_work_dir(spark, 'upsert_user_time')}/events"
+    corrections.merge_all_corrections(_events(spark, data_dir), read_updates(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def upsert_batches_by_session_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log after applying the six correction batches in order on (user_session, event_time)."""
+    return _corrected(spark, data_dir).read_current()
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import corrections
+
+    return corrections.load_history(_corrected(spark, data_dir))
+
+
+def read_as_of_version(spark: SparkSession, data_dir: str, version: int | None = 1) -> DataFrame:
+    """The corrected click log at ``version`` (``None``: the latest)."""
+    table = _corrected(spark, data_dir)
+    return table.read_version(table.current_version() if version is None else version)
+
+
+def read_as_of_time(spark: SparkSession, data_dir: str, ts: dt.datetime = AS_OF_TIME) -> DataFrame:
+    return _corrected(spark, data_dir).read_at(ts)
+
+
+def version_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import corrections
+
+    return corrections.version_row_counts(_corrected(spark, data_dir))
+
+
+def history_retention(spark: SparkSession, data_dir: str, now: dt.datetime = RETENTION_NOW) -> DataFrame:
+    from clickflow.plans import corrections
+
+    return corrections.retain(_corrected(spark, data_dir), now)
+
+
+def daily_metrics_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily metrics kept current batch by batch over the corrected click log."""
+    from clickflow.plans import corrections
+
+    table = _corrected(spark, data_dir)
+    gold = corrections.DailyGold(spark, new_work_dir(spark, "gold_daily_incremental"))
+    gold.start(table.read_version(0))
+    gold.refresh(table)
+    return gold.read()

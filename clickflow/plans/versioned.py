@@ -137,13 +137,32 @@ class VersionedTable:
     def _base(self, h: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/base_{h}")
 
+    def _kind_schema(self, kind: str) -> T.StructType:
+        """Stored schema of ``rows`` or ``closed``, so an emptied folder still reads."""
+        base = self._base(self.oldest_readable()).schema
+        fields = {f.name: f for f in base.fields}
+        if kind == "rows":
+            names = [*self.columns, _V, _RID]
+            extra = [T.StructField(_CHANGE, T.StringType())]
+        else:
+            names = [_V, _RID]
+            extra = []
+        return T.StructType(
+            [fields[n] for n in names] + extra + [fields[_DATE], T.StructField(_CV, T.IntegerType())]
+        )
+
+    def _read_kind(self, kind: str) -> DataFrame | None:
+        path = f"{self.root}/{kind}"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(self._kind_schema(kind)).option("basePath", path).parquet(path)
+
     def _changes(self, kind: str, after: int, upto: int) -> DataFrame | None:
         if upto <= after:
             return None
-        path = f"{self.root}/{kind}"
-        if not path_exists(self.spark, path):
+        df = self._read_kind(kind)
+        if df is None:
             return None
-        df = self.spark.read.option("basePath", path).parquet(path)
         return df.where((F.col(_CV) > after) & (F.col(_CV) <= upto)).drop(_CV)
 
     def _check_readable(self, v: int) -> None:
@@ -346,13 +365,13 @@ class VersionedTable:
         base_rows = self._base(h).agg(F.count(F.lit(1)).alias("n")).select(F.lit(h).cast("long").alias("version"), "n")
         log = self.log().where(F.col("version") >= h).select("version")
         parts = [base_rows]
-        path_rows = f"{self.root}/rows"
-        if path_exists(self.spark, path_rows):
-            adds = self.spark.read.option("basePath", path_rows).parquet(path_rows).where(F.col(_CV) > h)
+        adds = self._read_kind("rows")
+        if adds is not None:
+            adds = adds.where(F.col(_CV) > h)
             parts.append(adds.groupBy(F.col(_CV).cast("long").alias("version")).agg(F.count(F.lit(1)).alias("n")))
-        path_closed = f"{self.root}/closed"
-        if path_exists(self.spark, path_closed):
-            dels = self.spark.read.option("basePath", path_closed).parquet(path_closed).where(F.col(_CV) > h)
+        dels = self._read_kind("closed")
+        if dels is not None:
+            dels = dels.where(F.col(_CV) > h)
             parts.append(dels.groupBy(F.col(_CV).cast("long").alias("version")).agg((-F.count(F.lit(1))).alias("n")))
         deltas = parts[0]
         for p in parts[1:]:
