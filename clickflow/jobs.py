@@ -282,6 +282,12 @@ FROM (
 ) WHERE rn = 1
 """
 
+# Events of the busiest account in job C's silver.
+CLUSTERED_USER_LOOKUP_SQL = f"""
+SELECT CAST(512475301 AS BIGINT) AS user_id, count(*) AS event_count
+FROM ({_SILVER_SQL}) WHERE user_id = 512475301
+"""
+
 # Per-event features over job C's silver.
 EVENT_FEATURES_SQL = f"""
 SELECT event_time, event_type, product_id, category_code, brand, price, user_id, user_session,
@@ -403,3 +409,77 @@ def daily_metrics_incremental_refresh(spark: SparkSession, data_dir: str) -> Dat
     gold.start(table.read_version(0))
     gold.refresh(table)
     return gold.read()
+
+
+# ------------------------------------------------------------ published tables and views
+
+def top_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of view gold.top_products: best 100 product names by revenue, bought more than 10 times."""
+    from clickflow.plans import publish
+
+    return publish.top_products_view(spark, _events(spark, data_dir), new_work_dir(spark, "views"))
+
+
+def top_product_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of view gold.top_products over gold.product_metrics: best 100 positive-revenue pairs."""
+    from clickflow.plans import publish
+
+    return publish.top_product_metrics_view(spark, _events(spark, data_dir), new_work_dir(spark, "views"))
+
+
+def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import publish
+
+    return publish.publish_layer_tables(spark, _events(spark, data_dir), new_work_dir(spark, "layer_schemas"))
+
+
+def monthly_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import publish
+
+    return publish.monthly_silver_tables(spark, _events(spark, data_dir), new_work_dir(spark, "monthly_silver"))
+
+
+def event_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import publish
+
+    return publish.event_table_copies(spark, _events(spark, data_dir), new_work_dir(spark, "table_copies"))
+
+
+# ------------------------------------------------------------ clustered tables
+
+# Table names of the clustered copies.
+STORED_EVENTS_TABLE = "stored_events"
+PARTITIONED_SILVER_TABLE = "silver_events_part"
+# The user the lookup job counts when the caller gives none (the busiest account).
+LOOKUP_USER = 512475301
+
+
+def zorder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the click log as a table, rewrite it Z-ordered on (event_type, user_id), return its rows."""
+    from clickflow.plans import clustered
+    from clickflow.sources.storage import save_table
+
+    root = new_work_dir(spark, "zorder")
+    save_table(_events(spark, data_dir), STORED_EVENTS_TABLE, f"{root}/stored", mode="overwrite")
+    clustered.zorder_compact(spark, STORED_EVENTS_TABLE, ["event_type", "user_id"], f"{root}/zordered")
+    return spark.table(STORED_EVENTS_TABLE)
+
+
+def partitioned_clustered_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job C's silver as table silver_events_part, partitioned by event type, clustered on user and product."""
+    from clickflow.plans import clustered
+
+    root = new_work_dir(spark, "silver_part")
+    clustered.partitioned_clustered_copy(
+        spark, product_silver_of(spark, data_dir), PARTITIONED_SILVER_TABLE, f"{root}/created", f"{root}/clustered"
+    )
+    return spark.table(PARTITIONED_SILVER_TABLE)
+
+
+def clustered_user_lookup(spark: SparkSession, data_dir: str, user_id: int = LOOKUP_USER) -> DataFrame:
+    """Events of one user in silver_events_part (built first when the session lacks it)."""
+    from clickflow.plans import clustered
+
+    if not spark.catalog.tableExists(PARTITIONED_SILVER_TABLE):
+        partitioned_clustered_copy(spark, data_dir)
+    return clustered.user_event_count(spark.table(PARTITIONED_SILVER_TABLE), user_id)
