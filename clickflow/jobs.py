@@ -288,6 +288,20 @@ SELECT CAST(512475301 AS BIGINT) AS user_id, count(*) AS event_count
 FROM ({_SILVER_SQL}) WHERE user_id = 512475301
 """
 
+# Per brand views, cart additions and purchases over job C's silver.
+BRAND_MODEL_FEATURES_SQL = f"""
+SELECT brand, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS cart_adds,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM ({_SILVER_SQL}) GROUP BY brand
+"""
+
+# The brand features with their hash-based split.
+BRAND_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT *, CASE WHEN substr(md5('42:' || COALESCE(brand, '<null>')), 1, 4) < '3333' THEN 'test' ELSE 'train' END AS split
+FROM ({BRAND_MODEL_FEATURES_SQL})
+"""
+
 # Per-event features over job C's silver.
 EVENT_FEATURES_SQL = f"""
 SELECT event_time, event_type, product_id, category_code, brand, price, user_id, user_session,
@@ -483,3 +497,74 @@ def clustered_user_lookup(spark: SparkSession, data_dir: str, user_id: int = LOO
     if not spark.catalog.tableExists(PARTITIONED_SILVER_TABLE):
         partitioned_clustered_copy(spark, data_dir)
     return clustered.user_event_count(spark.table(PARTITIONED_SILVER_TABLE), user_id)
+
+
+# ------------------------------------------------------------ brand purchase models
+
+def brand_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import models
+
+    return models.brand_features(product_silver_of(spark, data_dir))
+
+
+def brand_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import models
+
+    return models.train_test_split(brand_model_features(spark, data_dir))
+
+
+def brand_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of purchases on views and cart additions; model saved, run recorded."""
+    from clickflow.plans import models
+
+    return models.linear_regression(brand_train_test_split(spark, data_dir), new_work_dir(spark, "brand_models"))
+
+
+def brand_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import models
+
+    return models.compare_models(brand_train_test_split(spark, data_dir), new_work_dir(spark, "brand_models"))
+
+
+def saved_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the linear brand model, reload it from storage and score every brand."""
+    from clickflow.plans import models
+
+    split = brand_train_test_split(spark, data_dir)
+    _, path, *_ = models.fit(split, "linear", new_work_dir(spark, "brand_models"))
+    return models.score_with_saved(split.drop("split"), path)
+
+
+# ------------------------------------------------------------ review sentiment
+
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.sources.tables import read_reviews
+
+    use_utc(spark)
+    return read_reviews(spark, data_dir)
+
+
+def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.plans import sentiment
+
+    report, _ = sentiment.train(_reviews(spark, data_dir), new_work_dir(spark, "sentiment"))
+    return report
+
+
+def review_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the classifier, reload it and label every review."""
+    from clickflow.plans import sentiment
+
+    reviews = _reviews(spark, data_dir)
+    _, path = sentiment.train(reviews, new_work_dir(spark, "sentiment"))
+    return sentiment.score(reviews, path)
+
+
+def sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured agreement of the classifier's labels with the hand labels, recorded with the run."""
+    from clickflow.plans import sentiment
+
+    reviews = _reviews(spark, data_dir)
+    root = new_work_dir(spark, "sentiment")
+    _, path = sentiment.train(reviews, root)
+    return sentiment.accuracy(reviews, sentiment.score(reviews, path), f"{root}/runs")
