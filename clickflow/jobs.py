@@ -302,6 +302,17 @@ SELECT *, CASE WHEN substr(md5('42:' || COALESCE(brand, '<null>')), 1, 4) < '333
 FROM ({BRAND_MODEL_FEATURES_SQL})
 """
 
+# Rows per event type over the whole click log.
+STREAM_EVENT_TYPE_COUNTS_SQL = "SELECT event_type, count(*) AS count FROM shop_events GROUP BY event_type"
+
+# Purchases and revenue per UTC hour holding a purchase.
+STREAM_HOURLY_REVENUE_SQL = """
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start,
+       date_trunc('hour', timezone('UTC', event_time)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS purchases, CAST(SUM(CAST(price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM shop_events WHERE event_type = 'purchase' GROUP BY 1, 2
+"""
+
 # Per-event features over job C's silver.
 EVENT_FEATURES_SQL = f"""
 SELECT event_time, event_type, product_id, category_code, brand, price, user_id, user_session,
@@ -568,3 +579,64 @@ def sentiment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "sentiment")
     _, path = sentiment.train(reviews, root)
     return sentiment.accuracy(reviews, sentiment.score(reviews, path), f"{root}/runs")
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_root(spark: SparkSession, label: str) -> str:
+    return new_work_dir(spark, label)
+
+
+def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines ingested as a stream into typed bronze (bad lines to quarantine); bronze rows."""
+    from clickflow.sources.tables import table_path
+    from clickflow.streaming import jobs as streams
+
+    use_utc(spark)
+    root = _stream_root(spark, "stream_landing")
+    streams.landing_to_bronze(
+        spark, table_path(data_dir, "landing_events"), f"{root}/bronze", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    return streams.read_batches(spark, f"{root}/bronze")
+
+
+def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.sources.tables import table_path
+    from clickflow.streaming import jobs as streams
+
+    use_utc(spark)
+    root = _stream_root(spark, "stream_counts")
+    streams.event_type_counts(spark, table_path(data_dir, "shop_events"), f"{root}/counts", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/counts")
+
+
+def stream_session_dedup_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.sources.tables import table_path
+    from clickflow.streaming import jobs as streams
+
+    use_utc(spark)
+    root = _stream_root(spark, "stream_silver")
+    streams.session_dedup_silver(spark, table_path(data_dir, "shop_events"), f"{root}/silver", f"{root}/checkpoint")
+    return streams.read_dedup_silver(spark, f"{root}/silver")
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickflow.sources.tables import table_path
+    from clickflow.streaming import jobs as streams
+
+    use_utc(spark)
+    root = _stream_root(spark, "stream_hourly")
+    streams.hourly_revenue(spark, table_path(data_dir, "shop_events"), f"{root}/hourly", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/hourly")
+
+
+def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log after the correction batches streamed in and merged, each once, in order."""
+    from clickflow.sources.tables import table_path
+    from clickflow.streaming import jobs as streams
+
+    root = _stream_root(spark, "stream_upserts")
+    _, table = streams.upsert_batches(
+        spark, _events(spark, data_dir), table_path(data_dir, "event_updates"), f"{root}/table", f"{root}/checkpoint"
+    )
+    return table.read_current()

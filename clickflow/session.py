@@ -50,6 +50,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder the calling job wrote itself earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -33,7 +33,11 @@ def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correction batches: ``batch_id``, ``batch_time``, the event, ``change_reason``."""
-    df = read_table(spark, base_dir, "event_updates")
+    return typed_updates(read_table(spark, base_dir, "event_updates"))
+
+
+def typed_updates(df: DataFrame) -> DataFrame:
+    """Correction rows (batch or stream) with the declared column types."""
     return df.select(
         F.col("batch_id").cast("long"),
         F.col("batch_time").cast("timestamp"),
