@@ -119,7 +119,9 @@ def _estimator(model_type: str):
     if model_type == "decision_tree":
         return DecisionTreeRegressor(maxDepth=5, seed=SEED)
     if model_type == "random_forest":
-        return RandomForestRegressor(numTrees=100, seed=SEED)
+        # Unlimited-depth trees that consider both features at every split, as a
+        # bagged forest of full regression trees; 30 is MLlib's deepest tree.
+        return RandomForestRegressor(numTrees=100, maxDepth=30, featureSubsetStrategy="all", seed=SEED)
     raise ValueError(f"unknown model type {model_type!r}")
 
 
