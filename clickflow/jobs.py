@@ -541,8 +541,9 @@ def saved_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear brand model, reload it from storage and score every brand."""
     from clickflow.plans import models
 
-    split = brand_train_test_split(spark, data_dir)
-    _, path, *_ = models.fit(split, "linear", new_work_dir(spark, "brand_models"))
+    root = new_work_dir(spark, "brand_models")
+    split = models.store_split(brand_train_test_split(spark, data_dir), root)
+    _, path, *_ = models.fit(split, "linear", root)
     return models.score_with_saved(split.drop("split"), path)
 
 

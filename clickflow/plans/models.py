@@ -121,7 +121,9 @@ def _estimator(model_type: str):
     if model_type == "random_forest":
         # Unlimited-depth trees that consider both features at every split, as a
         # bagged forest of full regression trees; 30 is MLlib's deepest tree.
-        return RandomForestRegressor(numTrees=100, maxDepth=30, featureSubsetStrategy="all", seed=SEED)
+        return RandomForestRegressor(
+            numTrees=100, maxDepth=30, featureSubsetStrategy="all", seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True
+        )
     raise ValueError(f"unknown model type {model_type!r}")
 
 
@@ -139,9 +141,21 @@ def fit(split: DataFrame, model_type: str, root: str):
     return model, path, r2, n_train, test.count()
 
 
+def store_split(split: DataFrame, root: str) -> DataFrame:
+    """Write the split (one row per brand) under ``root`` and read it back.
+
+    Every fit makes several passes over its input; reading the small stored
+    table instead of recomputing it from the click log each time also cuts the
+    lineage, so a lost executor recomputes nothing upstream.
+    """
+    path = f"{root}/split"
+    split.write.mode("overwrite").parquet(path)
+    return split.sparkSession.read.parquet(path)
+
+
 def linear_regression(split: DataFrame, root: str) -> DataFrame:
     """One row: intercept, both coefficients, test R-squared and the row counts."""
-    model, _, r2, n_train, n_test = fit(split, "linear", root)
+    model, _, r2, n_train, n_test = fit(store_split(split, root), "linear", root)
     coef = model.coefficients.toArray().tolist()
     return split.sparkSession.createDataFrame(
         [(float(model.intercept), coef[0], coef[1], r2, n_train, n_test)],
@@ -151,6 +165,7 @@ def linear_regression(split: DataFrame, root: str) -> DataFrame:
 
 def compare_models(split: DataFrame, root: str, model_types=("linear", "decision_tree", "random_forest")) -> DataFrame:
     """One run row per model type, all on the same split."""
+    split = store_split(split, root)
     rows = [(f"{m}_model", m, TEST_SHARE, fit(split, m, root)[2]) for m in model_types]
     return split.sparkSession.createDataFrame(
         rows, "run_name string, model_type string, test_size double, r2_score double"
