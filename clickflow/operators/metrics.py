@@ -90,7 +90,7 @@ def brand_conversion(events: DataFrame) -> DataFrame:
     )
 
 
-# SQL pieces shared by the reference queries below (DuckDB dialect).
+# SQL pieces shared by the DuckDB statements below.
 _SQL_VALID = "user_id IS NOT NULL AND price > 0"
 _SQL_REVENUE = (
     "CAST(COALESCE(SUM(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)"
