@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected_components
-from clickflow.llm.storing import stored
+from clickflow.llm.storing import sifted, stored
 from clickflow.llm.texts import MIX_A, WordHashes, group_starts, hashed_words, map_groups, slices, window_hashes, with_utf8
 
 FUNCTIONS = 128
@@ -149,6 +149,7 @@ def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, id_
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").cast("binary").alias("utf8"))
+    texts, _ = sifted(texts, placed, "node")
     # With several blocks, each meets every other one in a task of their own.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
     rows = texts.join(placed, "node").withColumn("other", F.explode(others)).select(
@@ -202,7 +203,7 @@ def near_copy_groups(
         F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands")
     )
     single = stored(single, "distinct-sets")
-    candidates = connected_components(_candidates(single, percent))
+    candidates = stored(connected_components(_candidates(single, percent)), "candidate-groups")
     links = _confirmed(docs, candidates, shingle_words, percent, id_col, text_col)
     groups = connected_components(links)
     named = single.select("digest", F.col("id").alias("node")).join(groups, "node", "left").select(
