@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.storing import sifted, stored
 from clickflow.llm.texts import WordHashes, group_starts, hashed_words, map_groups, mixed, ranges, slices, window_hashes, with_utf8
 
 #: Bits of an anchor's hash: few enough to move little, enough to tell 10^13 anchors apart for the most part.
@@ -182,7 +183,9 @@ def remove_repeats(docs: DataFrame, *, window: int = 13, id_col: str = "doc_id",
             })
 
     with_id = texts.where("id IS NOT NULL")
-    shared = _compared(with_id.mapInArrow(anchors, _SENT), earlier=False)
-    repeats = _compared(texts.join(shared, "id").mapInArrow(extended, _SENT), earlier=True)
-    result = texts.join(repeats, "id", "left").mapInArrow(cleaned, "id long, n_words long, n_removed long, kept_text string")
-    return result.withColumnRenamed("id", id_col)
+    shared = stored(_compared(with_id.mapInArrow(anchors, _SENT), earlier=False), "shared-anchors")
+    possible, _ = sifted(with_id, shared, "id")
+    repeats = stored(_compared(possible.join(shared, "id").mapInArrow(extended, _SENT), earlier=True), "repeated-windows")
+    possible, others = sifted(texts, repeats, "id")
+    told = possible.join(repeats, "id", "left").unionByName(others.withColumn("codes", F.lit(None).cast("array<long>")))
+    return told.mapInArrow(cleaned, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
