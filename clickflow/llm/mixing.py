@@ -125,4 +125,5 @@ def mix_sources(
     rate = F.create_map(*[F.lit(x) for s, r in repeats.items() for x in (s, r)])[F.col("_source")]
     mixed = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), count - 1)))
     place = (F.col("mix_pass") + drawn(F.col("mix_pass")) / float(2**63)) / rate
-    return mixed.withColumn("mix_order", place).drop("_source", "_tokens")
+    # The document in which a budget ends may begin just beyond it.
+    return mixed.withColumn("mix_order", F.least(place, F.lit(1.0))).drop("_source", "_tokens")

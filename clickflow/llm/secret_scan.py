@@ -56,12 +56,13 @@ class RandomnessModel:
 
     @staticmethod
     def _learned(samples: list[str]) -> np.ndarray:
-        """Log probabilities of each next character; one of each pair is added, so none is impossible."""
-        counts = np.ones((len(LETTERS), len(LETTERS)))
+        """Log probabilities of each next character; what a pair's counts leave open, the characters' own counts fill."""
+        counts = np.zeros((len(LETTERS), len(LETTERS)))
         for text in samples:
             codes = [CODE[c] for c in text if c in CODE]
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        return np.log(counts / counts.sum(axis=1, keepdims=True))
+        single = counts.sum(axis=0) + 0.5
+        return np.log((counts + 5 * single / single.sum()) / (counts.sum(axis=1, keepdims=True) + 5))
 
     def score(self, text: str) -> float:
         codes = [CODE[c] for c in text]
