@@ -32,7 +32,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 NEVER = np.int64(2**62)
 NO_RANK = 2**62
 #: Words a worker remembers before it starts afresh.
-MAX_KNOWN = 800_000
+MAX_KNOWN = 400_000
 #: Up to this many bytes, exact merging searches all neighbours for the next merge.
 SHORT_WORD = 64
 #: A byte that valid UTF-8 never holds, put between words.

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from clickflow.llm.texts import slices, with_utf8
 
 UNKNOWN = "und"
+#: Text scored at a time: every byte takes several numbers for each language.
+SCORED_BYTES = 1_000_000
 LETTER = regex.compile(r"\p{L}")
 #: Stands before a text, so that its first bytes have a context.
 BEFORE = b"   "
@@ -129,8 +131,8 @@ def learn_languages(
     return grow_trees({lang: (grams[langs == lang], times[langs == lang]) for lang in set(langs)})
 
 
-def identify_language(docs: DataFrame, trees: ContextTrees, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` for every whole text.
+def identify_language(docs: DataFrame, trees: ContextTrees, *, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """``lang_pred`` and ``score`` for every whole text, and the text itself if asked for.
 
     The score is the language's probability among those learned, given the code
     lengths. A text that is NULL or has no letter is ``und`` with score 0, as is
@@ -141,7 +143,7 @@ def identify_language(docs: DataFrame, trees: ContextTrees, *, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = known.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SCORED_BYTES):
             texts = [t or b"" for t in batch["utf8"].to_pylist()]
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             able = [k for k, t in enumerate(texts) if LETTER.search(t.decode())] if tool.languages else []
@@ -152,7 +154,10 @@ def identify_language(docs: DataFrame, trees: ContextTrees, *, id_col: str = "do
                 scores[able] = 1 / np.exp2(np.maximum(less, -1000)).sum(axis=1)
                 for k, lang in zip(able, best.tolist()):
                     langs[k] = tool.languages[lang]
-            yield pa.RecordBatch.from_pydict({id_col: batch[id_col], "lang_pred": pa.array(langs), "score": pa.array(scores)})
+            columns = {id_col: batch[id_col], "lang_pred": pa.array(langs), "score": pa.array(scores)}
+            if keep_text:
+                columns["text"] = batch["utf8"].cast(pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     source = with_utf8(docs, [id_col], text_col)
-    return source.mapInArrow(run, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, lang_pred string, score double")
+    return source.mapInArrow(run, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, lang_pred string, score double" + ", text string" * keep_text)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at a time, which bounds a task's memory whatever a batch holds.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 #: Words remembered by a worker before it starts afresh.
 MAX_REMEMBERED = 400_000

@@ -17,9 +17,10 @@ from clickflow.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents written in one of the languages that the labelled documents teach, with the language found."""
     trees = language.learn_languages(docs)
-    found = language.identify_language(docs.select("text", F.struct(*docs.columns).alias("doc")), trees, id_col="doc")
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    found = language.identify_language(docs.select("text", rest.alias("doc")), trees, id_col="doc", keep_text=True)
     found = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select("doc.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.select("doc.*", "lang_pred", "text").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,12 +44,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
-    coded = bpe.encode_documents(docs.select("text", F.struct(*docs.columns).alias("doc")), id_col="doc", decode=True)
-    return coded.select(
-        "doc.doc_id", "doc.source", "doc.lang", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-        F.col("decoded").eqNullSafe(F.coalesce("doc.text", F.lit(""))).alias("intact"),
-    )
+    """Token ids of each document, and the text that they decode to."""
+    coded = bpe.encode_documents(docs.select("text", F.struct("doc_id", "source", "lang").alias("doc")), id_col="doc", decode=True)
+    return coded.select("doc.*", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [
