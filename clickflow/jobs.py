@@ -9,6 +9,7 @@ write them into a fresh folder under the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from clickflow.session import new_work_dir, use_utc
 from clickflow.sources.tables import read_events, read_landing
 
 # Load time stamped on job C's bronze when a job does not pass its own.
-DEFAULT_LOAD_TIME = dt.datetime(2024, 12, 1, 0, 0, 0)
+DEFAULT_LOAD_TIME = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 # The two months of the click log the monthly reports compare.
 REPORT_MONTHS = ["2024-10", "2024-11"]
 
@@ -163,15 +164,22 @@ def price_conversion_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def two_month_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = profiles.with_month(metrics.valid_events(_events(spark, data_dir)))
-    return reports.funnel(valid.where(F.col("month").isin(*REPORT_MONTHS)))
+    return reports.funnel(metrics.valid_events(reports.in_months(_events(spark, data_dir), REPORT_MONTHS)))
 
 
 def top_products_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = metrics.valid_events(_events(spark, data_dir))
+    valid = metrics.valid_events(reports.in_months(_events(spark, data_dir), REPORT_MONTHS))
     return reports.top_products_combined(reports.monthly_product_metrics(valid, REPORT_MONTHS), 10)
 
 
+def user_funnel_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.furthest_step(_events(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.abandoned_carts(_events(spark, data_dir))
+
+
 def monthly_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = profiles.with_month(metrics.valid_events(_events(spark, data_dir)))
     return profiles.monthly_brand_revenue(valid)
@@ -180,8 +188,9 @@ def monthly_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ job C silver consumers
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = product_silver_of(spark, data_dir)
-    feats = silver.withColumns(
+    path = f"{new_work_dir(spark, 'event_features')}/silver"
+    product_silver_of(spark, data_dir).write.parquet(path)
+    feats = spark.read.parquet(path).withColumns(
         {
             "hour": F.hour("event_time"),
             "day_of_week": F.dayofweek("event_time"),
@@ -221,18 +230,22 @@ def product_revenue_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.product_revenue_layers(spark, _events(spark, data_dir), root, DEFAULT_LOAD_TIME)
 
 
-def run_layer_job(spark: SparkSession, data_dir: str, run_date: str = "2024-12-01") -> DataFrame:
-    """Run bronze, silver and gold of job C one at a time; one report row per layer."""
-    root = new_work_dir(spark, "layer_job")
-    events = _events(spark, data_dir)
-    rows = []
-    for layer in layers.LAYERS:
-        result = layers.run_product_layer(spark, layer, events, root, DEFAULT_LOAD_TIME)
-        rows.append(layers.layer_report(spark, result, run_date))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+def run_layer_job(
+    spark: SparkSession,
+    data_dir: str,
+    layer: str = "bronze",
+    run_date: str = "2024-12-01",
+    load_time: dt.datetime = DEFAULT_LOAD_TIME,
+    source: str = "shop_events",
+) -> DataFrame:
+    """Run one layer of job C on the stored table of the layer before it; one row reports it.
+
+    ``source`` names the click-log table in ``data_dir`` that bronze reads.
+    """
+    use_utc(spark)
+    events = read_events(spark, data_dir, source) if layer == "bronze" else None
+    result = layers.run_product_layer(spark, layer, events, new_work_dir(spark, "layer_job"), load_time)
+    return layers.layer_report(spark, result, run_date)
 
 
 __all__ = ["DEFAULT_LOAD_TIME", "REPORT_MONTHS", "percent_rate", "utc_date"]
@@ -474,40 +487,44 @@ def event_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Table names of the clustered copies.
 STORED_EVENTS_TABLE = "stored_events"
+# The log covers two months and is stored in about one file a day.
+DAYS_OF_LOG = 61
 PARTITIONED_SILVER_TABLE = "silver_events_part"
 # The user the lookup job counts when the caller gives none (the busiest account).
 LOOKUP_USER = 512475301
 
 
 def zorder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the click log as a table, rewrite it Z-ordered on (event_type, user_id), return its rows."""
+    """Store the click log as a table of daily files, rewrite it Z-ordered on (event_type, user_id), return its rows."""
     from clickflow.plans import clustered
     from clickflow.sources.storage import save_table
 
     root = new_work_dir(spark, "zorder")
-    save_table(_events(spark, data_dir), STORED_EVENTS_TABLE, f"{root}/stored", mode="overwrite")
+    daily = _events(spark, data_dir).repartitionByRange(DAYS_OF_LOG, "event_time", "user_id", "product_id")
+    save_table(daily, STORED_EVENTS_TABLE, f"{root}/stored", mode="overwrite")
     clustered.zorder_compact(spark, STORED_EVENTS_TABLE, ["event_type", "user_id"], f"{root}/zordered")
     return spark.table(STORED_EVENTS_TABLE)
 
 
-def partitioned_clustered_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job C's silver as table silver_events_part, partitioned by event type, clustered on user and product."""
+def partitioned_clustered_copy(spark: SparkSession, data_dir: str, name: str = PARTITIONED_SILVER_TABLE) -> DataFrame:
+    """Job C's silver as table ``name``, partitioned by event type, clustered on user and product."""
     from clickflow.plans import clustered
 
     root = new_work_dir(spark, "silver_part")
-    clustered.partitioned_clustered_copy(
-        spark, product_silver_of(spark, data_dir), PARTITIONED_SILVER_TABLE, f"{root}/created", f"{root}/clustered"
-    )
-    return spark.table(PARTITIONED_SILVER_TABLE)
+    clustered.partitioned_clustered_copy(spark, product_silver_of(spark, data_dir), name, f"{root}/created", f"{root}/clustered")
+    return spark.table(name)
 
 
 def clustered_user_lookup(spark: SparkSession, data_dir: str, user_id: int = LOOKUP_USER) -> DataFrame:
-    """Events of one user in silver_events_part (built first when the session lacks it)."""
+    """Events of one user in the clustered silver table of ``data_dir``, built first if missing; prints the plan."""
     from clickflow.plans import clustered
 
-    if not spark.catalog.tableExists(PARTITIONED_SILVER_TABLE):
-        partitioned_clustered_copy(spark, data_dir)
-    return clustered.user_event_count(spark.table(PARTITIONED_SILVER_TABLE), user_id)
+    name = f"{PARTITIONED_SILVER_TABLE}_{hashlib.md5(data_dir.encode()).hexdigest()[:12]}"
+    if not spark.catalog.tableExists(name):
+        partitioned_clustered_copy(spark, data_dir, name)
+    found = clustered.user_event_count(spark.table(name), user_id)
+    found.explain("formatted")
+    return found
 
 
 # ------------------------------------------------------------ brand purchase models
@@ -515,7 +532,7 @@ def clustered_user_lookup(spark: SparkSession, data_dir: str, user_id: int = LOO
 def brand_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickflow.plans import models
 
-    return models.brand_features(product_silver_of(spark, data_dir))
+    return models.brand_features(product_silver_of(spark, data_dir), _events(spark, data_dir).where("price > 0"))
 
 
 def brand_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ each heavy key's rows over several salt values, and replicate the matching rows
 of the other side once per salt. Every large-side row still meets every
 matching small-side row exactly once, so the result is unchanged.
 
-The heavy-key table has at most ``rows(large) / rows_per_task`` rows, which
-bounds what is broadcast.
+The heavy-key table has at most ``rows(large) / rows_per_task`` rows; Spark
+broadcasts it where its size allows.
 """
 
 from __future__ import annotations
@@ -34,16 +34,15 @@ def heavy_keys(large: DataFrame, keys: list[str], rows_per_task: int) -> DataFra
 
 
 def _salt_large(large: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    # Rows of a heavy key are dealt round-robin over its salts by their position
-    # in the input; every salt value meets a full copy of the small side, so
-    # the salt a row gets never changes the result.
-    tagged = large.join(F.broadcast(hot), on=keys, how="left")
-    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(_SALTS))
+    # A row's own values decide its salt, so a task that runs again deals its rows
+    # out as before. Every salt meets a full copy of the small side.
+    tagged = large.join(hot, on=keys, how="left")
+    spread = F.pmod(F.xxhash64(*large.columns), F.col(_SALTS))
     return tagged.withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(spread).cast("int")).drop(_SALTS)
 
 
 def _replicate_small(small: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    tagged = small.join(F.broadcast(hot), on=keys, how="left")
+    tagged = small.join(hot, on=keys, how="left")
     salts = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
     return tagged.withColumn(_SALT, F.explode(salts)).drop(_SALTS)
 

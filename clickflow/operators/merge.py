@@ -12,11 +12,9 @@ MATCHED THEN INSERT *``:
 * source columns the target lacks are not stored.
 
 The source of an upsert is a correction batch, much smaller than the target.
-The target is therefore only ever joined against the source (Spark broadcasts
-the source when its statistics say it is small, and otherwise shuffles), and
-the unmatched source rows are found against the *matched keys*, which are no
-more numerous than the source, so the target is never shuffled for the insert
-side.
+The target is read once: an upsert is one full outer join, and a merge into a
+versioned table stores the matching pairs and finds unmatched source rows
+against those.
 """
 
 from __future__ import annotations
@@ -89,16 +87,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     The result has the target's columns in the target's order.
     """
     cols = target.columns
-    src = source.select(*cols)
-    marked = src.withColumn(_MATCHED, F.lit(True))
-    renamed = marked.select(*keys, *[F.col(c).alias(f"_src_{c}") for c in cols if c not in keys], _MATCHED)
-    joined = target.join(renamed, on=keys, how="left")
-    updated = joined.select(
-        *[
-            F.col(c) if c in keys else F.when(F.col(_MATCHED), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
-            for c in cols
-        ]
+    there = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in cols if c not in keys])
+    new = source.select(*cols).withColumn(_MATCHED, F.lit(True))
+    # NULL keys match nothing, so such rows of either side stay as they are.
+    return there.join(new, on=keys, how="full").select(
+        *[F.col(c) if c in keys else F.when(F.col(_MATCHED), F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in cols]
     )
-    hit_keys = target.select(*keys).join(src.select(*keys).distinct(), on=keys, how="left_semi")
-    inserted = unmatched_source(src, hit_keys, keys)
-    return updated.unionByName(inserted)

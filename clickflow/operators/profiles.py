@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import MONEY, exact_sum, is_weekend, percent_rate, utc_date
+from clickflow.functions.columns import is_valid_event, MONEY, exact_sum, is_weekend, percent_rate, utc_date
 from clickflow.operators.metrics import _SQL_VALID, count_type, sql_rate
 
 
@@ -148,3 +148,52 @@ __all__ = [
     "with_month",
     "sql_rate",
 ]
+
+
+def furthest_step(events: DataFrame, steps: tuple[str, ...] = ("view", "cart", "purchase")) -> DataFrame:
+    """Per session the last of ``steps`` that any of its valid events reached, NULL if none did."""
+    place = F.array_position(F.array(*map(F.lit, steps)), F.col("event_type"))
+    reached = events.where(is_valid_event() & F.col("user_session").isNotNull()).groupBy("user_session").agg(F.max(place).alias("step"))
+    return reached.select("user_session", F.get(F.array(*map(F.lit, steps)), F.col("step").cast("int") - 1).alias("furthest_step"))
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Products put in the cart and neither bought nor taken out at or after that, by session.
+
+    ``user_id`` is the smallest of the session's, ``price`` that of the last cart
+    event, the highest of several in the same second.
+    """
+    named = events.where(F.col("user_session").isNotNull())
+    kind = F.col("event_type")
+    moved = named.where(kind.isin("cart", "purchase", "remove_from_cart")).groupBy("user_session", "product_id").agg(
+        F.max(F.when(kind == "cart", F.struct("event_time", "price"))).alias("cart"),
+        F.max(F.when(kind != "cart", F.col("event_time"))).alias("gone_at"),
+    )
+    left = moved.where(F.col("cart").isNotNull() & (F.col("gone_at").isNull() | (F.col("gone_at") < F.col("cart.event_time"))))
+    users = named.groupBy("user_session").agg(F.min("user_id").alias("user_id"))
+    return left.join(users, "user_session").select(
+        "user_session", "product_id", "user_id", F.col("cart.event_time").alias("carted_at"), F.col("cart.price").alias("price")
+    )
+
+
+USER_FUNNEL_BY_SESSION_SQL = """
+SELECT user_session,
+       CASE WHEN bool_or(event_type = 'purchase') THEN 'purchase' WHEN bool_or(event_type = 'cart') THEN 'cart'
+            WHEN bool_or(event_type = 'view') THEN 'view' END AS furthest_step
+FROM shop_events WHERE user_id IS NOT NULL AND price > 0 AND user_session IS NOT NULL GROUP BY user_session
+"""
+
+ABANDONED_CARTS_SQL = """
+WITH last_cart AS (
+  SELECT user_session, product_id, max(event_time) AS carted_at FROM shop_events
+  WHERE event_type = 'cart' AND user_session IS NOT NULL GROUP BY ALL
+)
+SELECT c.user_session, c.product_id,
+       (SELECT min(user_id) FROM shop_events u WHERE u.user_session = c.user_session) AS user_id, c.carted_at,
+       (SELECT max(price) FROM shop_events p WHERE p.user_session = c.user_session AND p.event_type = 'cart'
+          AND p.product_id IS NOT DISTINCT FROM c.product_id AND p.event_time = c.carted_at) AS price
+FROM last_cart c
+WHERE NOT EXISTS (
+  SELECT 1 FROM shop_events g WHERE g.user_session = c.user_session AND g.product_id IS NOT DISTINCT FROM c.product_id
+    AND g.event_type IN ('purchase', 'remove_from_cart') AND g.event_time >= c.carted_at)
+"""

@@ -11,8 +11,10 @@ size, so only that bounded list reaches the driver. Bucketing by those
 boundaries is a JVM-side ``Bucketizer``; the bit interleaving is built-in
 integer arithmetic inside whole-stage codegen. The rows are then range
 partitioned on the Z-value (Spark samples the boundaries) into the requested
-number of files and sorted inside each file, so hot keys (one user holding a
-third of the rows) spread across neighbouring files instead of one task.
+number of files and sorted inside each file. All other columns break ties, so
+that the rows of one hot user spread over neighbouring files instead of one task.
+
+Text has no quantiles in Spark; its boundaries come from a sample of bounded size.
 """
 
 from __future__ import annotations
@@ -26,15 +28,24 @@ from pyspark.sql import types as T
 
 # Bits of rank kept per clustered column (2**bits quantile buckets).
 DEFAULT_BITS = 8
+# Rows from which the bounds of a text column are taken.
+TEXT_SAMPLE = 20_000
+
+
+def text_bounds(df: DataFrame, column: str, buckets: int) -> list[str]:
+    """At most ``buckets - 1`` values that cut a text column into even ranges, from ``TEXT_SAMPLE`` rows."""
+    drawn = df.where(F.col(column).isNotNull()).select(column).orderBy(F.xxhash64(*df.columns)).limit(TEXT_SAMPLE)
+    values = sorted(r[0] for r in drawn.collect())
+    return sorted({values[len(values) * k // buckets] for k in range(1, buckets)}) if values else []
 
 
-def orderable_number(df: DataFrame, column: str) -> Column:
-    """A double whose order follows the column's order (strings: their first 6 UTF-8 bytes)."""
+def orderable_number(df: DataFrame, column: str, buckets: int = 2**DEFAULT_BITS) -> Column:
+    """A double whose order follows the column's order (text: the number of range bounds up to it)."""
     dtype = df.schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
+        bounds = F.array(*map(F.lit, text_bounds(df, column, buckets))).cast("array<string>")
+        return F.when(c.isNotNull(), F.size(F.filter(bounds, lambda b: b <= c)).cast("double"))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return F.unix_micros(c.cast("timestamp")).cast("double")
     if isinstance(dtype, T.BooleanType):
@@ -50,7 +61,7 @@ def _splits(values: list[float]) -> list[float]:
 def with_zvalue(df: DataFrame, columns: list[str], bits: int = DEFAULT_BITS, rel_error: float = 0.001) -> DataFrame:
     """``df`` plus ``_z``, the Z-order value over ``columns`` (NULLs rank first)."""
     keys = [f"_zk{i}" for i in range(len(columns))]
-    ranked = df.select("*", *[orderable_number(df, c).alias(k) for c, k in zip(columns, keys)])
+    ranked = df.select("*", *[orderable_number(df, c, 2**bits).alias(k) for c, k in zip(columns, keys)])
     probs = [i / (2**bits) for i in range(1, 2**bits)]
     quantiles = ranked.approxQuantile(keys, probs, rel_error)
     buckets = [f"_zb{i}" for i in range(len(columns))]
@@ -78,9 +89,9 @@ def with_zvalue(df: DataFrame, columns: list[str], bits: int = DEFAULT_BITS, rel
     return ranked.withColumn("_z", z).drop(*keys, *buckets)
 
 
-def file_count(total_bytes: int, target_file_bytes: int, min_files: int = 1) -> int:
-    """Files to write for ``total_bytes`` of data at about ``target_file_bytes`` each."""
-    return max(min_files, math.ceil(total_bytes / max(1, target_file_bytes)))
+def file_count(total_bytes: int, target_file_bytes: int, most: int) -> int:
+    """Files to write for ``total_bytes`` of data at about ``target_file_bytes`` each, no more than ``most``."""
+    return max(1, min(most, math.ceil(total_bytes / max(1, target_file_bytes))))
 
 
 def zorder(
@@ -97,7 +108,7 @@ def zorder(
     """
     lead = list(partition_by or [])
     z = with_zvalue(df, columns, bits)
-    order = [*lead, "_z", *columns]
+    order = [*lead, "_z", *columns, *[c for c in df.columns if c not in lead and c not in columns]]
     return z.repartitionByRange(num_files, *order).sortWithinPartitions(*order).drop("_z")
 
 

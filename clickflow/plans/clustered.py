@@ -22,8 +22,8 @@ from clickflow.sources.storage import save_table
 
 # Target size of a compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Fewest files a compaction writes, so statistics can still skip something on small tables.
-MIN_FILES = 8
+# A file holds at most this part of a table, so that a filter can skip the others.
+LARGEST_SHARE = 16
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -39,17 +39,22 @@ def repoint(spark: SparkSession, name: str, path: str, partition_by: list[str] |
     spark.catalog.refreshTable(name)
 
 
+def _files_to_write(spark: SparkSession, name: str, target_file_bytes: int) -> int:
+    """Files of the target size, or of a sixteenth of the table if that is less, but never more than it has."""
+    size = path_bytes(spark, table_location(spark, name))
+    return file_count(size, min(target_file_bytes, -(-size // LARGEST_SHARE)), len(spark.table(name).inputFiles()))
+
+
 def zorder_compact(
     spark: SparkSession,
     name: str,
     columns: list[str],
     new_path: str,
     target_file_bytes: int = TARGET_FILE_BYTES,
-    min_files: int = MIN_FILES,
 ) -> int:
     """Rewrite table ``name`` Z-ordered on ``columns`` into ``new_path``; return the file count."""
     table = spark.table(name)
-    n = file_count(path_bytes(spark, table_location(spark, name)), target_file_bytes, min_files)
+    n = _files_to_write(spark, name, target_file_bytes)
     zorder(table, columns, n).write.mode("errorifexists").parquet(new_path)
     repoint(spark, name, new_path)
     return n
@@ -64,7 +69,6 @@ def partitioned_clustered_copy(
     partition_column: str = "event_type",
     columns: tuple[str, ...] = ("user_id", "product_id"),
     target_file_bytes: int = TARGET_FILE_BYTES,
-    min_files: int = MIN_FILES,
 ) -> None:
     """Create ``name`` partitioned by ``partition_column`` if missing, then cluster every partition.
 
@@ -74,7 +78,7 @@ def partitioned_clustered_copy(
     """
     save_table(silver, name, path, mode="ignore", partition_by=[partition_column])
     table = spark.table(name)
-    n = file_count(path_bytes(spark, table_location(spark, name)), target_file_bytes, min_files)
+    n = _files_to_write(spark, name, target_file_bytes)
     laid_out = zorder(table, list(columns), n, partition_by=[partition_column])
     laid_out.write.mode("errorifexists").partitionBy(partition_column).parquet(clustered_path)
     repoint(spark, name, clustered_path, partition_by=[partition_column])

@@ -33,7 +33,7 @@ USER_TIME_KEYS = ["user_id", "event_time"]
 SESSION_TIME_KEYS = ["user_session", "event_time"]
 
 # Version 0 of the corrected table is the load of the click log at this time.
-INITIAL_LOAD_TIME = dt.datetime(2024, 12, 1, 0, 0, 0)
+INITIAL_LOAD_TIME = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
 # Versions superseded longer ago than this are purged by retention.
 RETAIN_HOURS = 168.0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import exact_sum, is_valid_event, product_name
 from clickflow.operators.dedup import distinct_rows, keep_least_per_key
+from clickflow.session import in_utc
 from clickflow.sources.storage import save_table, write_path
 
 
@@ -105,7 +106,7 @@ GOLD_TABLE = "gold_product_revenue"
 
 def stamp(events: DataFrame, load_time: dt.datetime | None) -> DataFrame:
     """Bronze of job C: every row plus ``ingestion_ts``, the load time."""
-    ts = F.lit(load_time).cast("timestamp") if load_time is not None else F.current_timestamp()
+    ts = F.lit(in_utc(load_time)).cast("timestamp") if load_time is not None else F.current_timestamp()
     return events.withColumn("ingestion_ts", ts)
 
 

@@ -38,9 +38,13 @@ class ModelInputError(ValueError):
     """The model input cannot support a fit (no rows, too few rows, collinear features)."""
 
 
-def brand_features(silver: DataFrame) -> DataFrame:
-    """Per brand (NULL a group): views, cart additions and purchases."""
-    if silver.limit(1).count() == 0:
+def brand_features(silver: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Per brand (NULL a group): views, cart additions and purchases.
+
+    ``source``, rows that silver has if and only if it has any, spares building
+    silver just to see that it isn't empty.
+    """
+    if (silver if source is None else source).isEmpty():
         raise ModelInputError("the silver table is empty: no brand features to build")
     return silver.groupBy("brand").agg(
         count_type("view").alias("views"),

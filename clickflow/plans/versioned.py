@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.operators.merge import matched_rows, multiply_matched_keys, unmatched_source
-from clickflow.session import delete_path, path_exists
+from clickflow.operators.merge import matched_rows, unmatched_source
+from clickflow.session import delete_path, in_utc, path_exists
 
 _V = "_v"
 _RID = "_rid"
@@ -107,10 +107,14 @@ class VersionedTable:
     def rejected(self) -> DataFrame:
         return self._meta("rejected", REJECTED_SCHEMA)
 
-    def _versions(self) -> list[tuple[int, dt.datetime, int]]:
-        # The log has one row per load, so it stays small whatever the table size.
-        rows = self.log().select("version", "timestamp", "rows_total").orderBy("version").collect()
-        return [(r["version"], r["timestamp"], r["rows_total"]) for r in rows]
+    def _versions(self) -> list[tuple[int, int]]:
+        """Each version with its row count; one row per load, so few whatever the table size."""
+        rows = self.log().select("version", "rows_total").orderBy("version").collect()
+        return [(r["version"], r["rows_total"]) for r in rows]
+
+    def _newest_at(self, when: dt.datetime) -> int | None:
+        """The highest version made at or before ``when``; Spark compares the instants."""
+        return self.log().where(F.col("timestamp") <= F.lit(in_utc(when))).agg(F.max("version")).first()[0]
 
     def oldest_readable(self) -> int:
         rows = self._meta("retention", RETENTION_SCHEMA).agg(F.max("oldest_version")).collect()
@@ -166,7 +170,7 @@ class VersionedTable:
         return df.where((F.col(_CV) > after) & (F.col(_CV) <= upto)).drop(_CV)
 
     def _check_readable(self, v: int) -> None:
-        known = {ver for ver, _, _ in self._versions()}
+        known = {ver for ver, _ in self._versions()}
         if v not in known:
             raise VersionNotReadableError(f"version {v} does not exist")
         oldest = self.oldest_readable()
@@ -217,10 +221,10 @@ class VersionedTable:
 
     def version_at(self, ts: dt.datetime) -> int:
         """The highest version whose time is at or before ``ts``."""
-        eligible = [ver for ver, when, _ in self._versions() if when <= ts]
-        if not eligible:
+        version = self._newest_at(ts)
+        if version is None:
             raise VersionNotReadableError(f"no version exists at or before {ts}")
-        return max(eligible)
+        return version
 
     def read_at(self, ts: dt.datetime) -> DataFrame:
         return self.read_version(self.version_at(ts))
@@ -239,7 +243,7 @@ class VersionedTable:
         )
         self._write(stored, f"{self.root}/base_0", _DATE)
         total = self._base(0).count()
-        self._append_meta("log", LOG_SCHEMA, (0, at, "WRITE", None, total, 0, total))
+        self._append_meta("log", LOG_SCHEMA, (0, in_utc(at), "WRITE", None, total, 0, total))
 
     def _touched_dates(self, source: DataFrame) -> list[dt.date]:
         # Dates of a batch are bounded by the calendar, not by the data size.
@@ -252,26 +256,27 @@ class VersionedTable:
         target row matches two source rows; the table is then unchanged.
         """
         versions = self._versions()
-        prev, _, prev_total = versions[-1]
+        prev, prev_total = versions[-1]
         v = prev + 1
         src = source.select(*self.columns)
         dates = self._touched_dates(src)
         current = self._with_identity(prev)
         touched = current.where(F.col(_DATE).isin(dates)) if dates else current.limit(0)
 
-        conflicts = multiply_matched_keys(touched, src, keys).count()
+        # The table is read once; conflicts, updates and inserts all come from the stored matches.
+        staging = f"{self.root}/staging/v={v}"
+        self._write(matched_rows(touched, src, keys), f"{staging}/matched")
+        matched = self.spark.read.parquet(f"{staging}/matched")
+        repeated = matched.groupBy(f"t_{_V}", f"t_{_RID}", *[f"s_{k}" for k in keys]).count().where("count > 1")
+        conflicts = repeated.select(*[f"s_{k}" for k in keys]).distinct().count()
         if conflicts:
             self._append_meta(
                 "rejected",
                 REJECTED_SCHEMA,
-                (batch_id, at, "a target row matches two or more source rows", int(conflicts)),
+                (batch_id, in_utc(at), "a target row matches two or more source rows", int(conflicts)),
             )
             raise BatchRejectedError(f"batch {batch_id} rejected: {conflicts} keys match a target row more than once")
 
-        staging = f"{self.root}/staging/v={v}"
-        self._write(matched_rows(touched, src, keys), f"{staging}/matched")
-        matched = self.spark.read.parquet(f"{staging}/matched")
-
         closed = matched.select(
             F.col(f"t_{_V}").alias(_V), F.col(f"t_{_RID}").alias(_RID), F.col(f"t_{_DATE}").alias(_DATE)
         )
@@ -296,7 +301,7 @@ class VersionedTable:
             .collect()[0]
         )
         ins, upd = int(counts["ins"]), int(counts["upd"])
-        self._append_meta("log", LOG_SCHEMA, (v, at, "MERGE", batch_id, ins, upd, prev_total + ins))
+        self._append_meta("log", LOG_SCHEMA, (v, in_utc(at), "MERGE", batch_id, ins, upd, prev_total + ins))
         return v
 
     def processed_batches(self) -> set[int]:
@@ -312,12 +317,13 @@ class VersionedTable:
     def apply_batches(self, updates: DataFrame, keys: list[str]) -> list[int]:
         """Apply each batch of ``updates`` not yet processed, in ``batch_id`` order.
 
-        ``updates`` has ``batch_id``, ``batch_time`` and the payload columns.
+        ``updates`` has ``batch_id``, ``batch_time`` and the payload columns, and
+        all rows of each batch: a batch is applied once, as a whole.
         Rejected batches are recorded and skipped. Returns the new versions.
         """
         done = self.processed_batches()
         # One row per batch: bounded by the number of loads, not the data size.
-        batches = updates.groupBy("batch_id").agg(F.min("batch_time").alias("t")).orderBy("batch_id").collect()
+        batches = updates.groupBy("batch_id").agg(F.unix_micros(F.min("batch_time")).alias("t")).orderBy("batch_id").collect()
         made = []
         for b in batches:
             bid = int(b["batch_id"])
@@ -325,7 +331,8 @@ class VersionedTable:
                 continue
             batch = updates.where(F.col("batch_id") == bid)
             try:
-                made.append(self.merge_batch(batch, keys, b["t"], bid))
+                at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=b["t"])
+                made.append(self.merge_batch(batch, keys, at, bid))
             except BatchRejectedError:
                 continue
         return made
@@ -335,26 +342,32 @@ class VersionedTable:
 
         With ``h`` the highest version at or before the cutoff, the rows
         visible at ``h`` become the new base; rows only older versions need are
-        no longer part of the table. Returns the oldest readable version.
+        no longer part of the table. Their folders are deleted if this handle
+        wrote them; :meth:`unused_folders` lists the others. Returns the oldest
+        readable version.
         """
-        cutoff = now - dt.timedelta(hours=retain_hours)
+        cutoff = in_utc(now) - dt.timedelta(hours=retain_hours)
         oldest = self.oldest_readable()
-        eligible = [ver for ver, when, _ in self._versions() if when <= cutoff]
-        if not eligible or max(eligible) <= oldest:
+        h = self._newest_at(cutoff)
+        if h is None or h <= oldest:
             return oldest
-        h = max(eligible)
         snapshot = self._with_identity(h)
         self._write(snapshot, f"{self.root}/base_{h}", _DATE)
-        self._append_meta("retention", RETENTION_SCHEMA, (h, now, cutoff))
-        superseded = [f"{self.root}/base_{oldest}"] + [
-            f"{self.root}/{kind}/{_CV}={ver}" for kind in ("rows", "closed") for ver in range(oldest + 1, h + 1)
-        ] + [f"{self.root}/staging/v={ver}/matched" for ver in range(oldest + 1, h + 1)]
-        for path in superseded:
+        self._append_meta("retention", RETENTION_SCHEMA, (h, in_utc(now), cutoff))
+        for path in self.unused_folders():
             if path in self._made:
                 delete_path(self.spark, path)
                 self._made.discard(path)
         return h
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no readable version needs, for the owner of the storage to delete."""
+        oldest = self.oldest_readable()
+        bases = [f"base_{h}" for h in range(oldest)]
+        changes = [f"{kind}/{_CV}={v}" for kind in ("rows", "closed") for v in range(1, oldest + 1)]
+        matches = [f"staging/v={v}/matched" for v, _ in self._versions()]
+        return [p for p in (f"{self.root}/{x}" for x in bases + changes + matches) if path_exists(self.spark, p)]
+
     def readable_row_counts(self) -> DataFrame:
         """``version, readable_rows`` for every readable version.
 

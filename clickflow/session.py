@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def in_utc(when: dt.datetime) -> dt.datetime:
+    """A zone-aware time; one without a zone is taken as UTC, wherever the process runs."""
+    return when if when.tzinfo else when.replace(tzinfo=dt.timezone.utc)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

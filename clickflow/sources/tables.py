@@ -26,9 +26,9 @@ def _typed(df: DataFrame, columns: list[str], schema) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
 
 
-def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The click log (``shop_events``) with the event schema."""
-    return _typed(read_table(spark, base_dir, "shop_events"), EVENT_COLUMNS, EVENT_SCHEMA)
+def read_events(spark: SparkSession, base_dir: str, name: str = "shop_events") -> DataFrame:
+    """The click log with the event schema."""
+    return _typed(read_table(spark, base_dir, name), EVENT_COLUMNS, EVENT_SCHEMA)
 
 
 def read_updates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -208,6 +208,19 @@ def hourly_revenue(
 # ------------------------------------------------------------ upserts
 
 
+class LateRowsError(RuntimeError):
+    """Rows arrived for a correction batch that was already closed."""
+
+
+def _apply_complete(spark: SparkSession, table: VersionedTable, arrived: str, close: bool) -> None:
+    """Apply arrived batches in order; the newest one may lack rows and waits, unless ``close``."""
+    if path_exists(spark, arrived):
+        rows = spark.read.parquet(arrived).drop(BATCH_COLUMN)
+        newest = rows.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            table.apply_batches(rows.where(F.col("batch_id") < newest + int(close)), SESSION_TIME_KEYS)
+
+
 def upsert_batches(
     spark: SparkSession,
     events: DataFrame,
@@ -216,22 +229,33 @@ def upsert_batches(
     checkpoint: str,
     available_now: bool = True,
     files_per_trigger: int | None = None,
+    close: bool = True,
 ) -> tuple[StreamingQuery, VersionedTable]:
     """Merge correction batches into the versioned click log at ``root`` as they arrive.
 
-    Each micro-batch applies its correction batches in ``batch_id`` order; the
-    table records applied and rejected ids, so a replayed micro-batch skips
-    what it already did.
+    A batch may be spread over several files and micro-batches. Its rows are kept
+    until a row of a later batch arrives, and then applied together. A job that
+    drains what is present also applies the last batch; with ``close=False`` it
+    leaves that one open for rows still to come. Rows for a batch already applied
+    or rejected raise :class:`LateRowsError`. Replaying a micro-batch changes nothing.
     """
     table = VersionedTable(spark, root, EVENT_COLUMNS)
     if not path_exists(spark, f"{root}/log"):
         table.create(events, INITIAL_LOAD_TIME)
     typed = typed_updates(read_stream(spark, source, files_per_trigger))
+    arrived = f"{root}/arrived"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.apply_batches(batch.persist(), SESSION_TIME_KEYS)
-        batch.unpersist()
+    def write(batch: DataFrame, number: int) -> None:
+        folder = f"{arrived}/{BATCH_COLUMN}={number}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            ids = {r[0] for r in batch.select("batch_id").distinct().collect()}
+            if late := ids & table.processed_batches():
+                raise LateRowsError(f"rows arrived for closed correction batches {sorted(late)}")
+            batch.write.mode("overwrite").parquet(folder)
+        _apply_complete(spark, table, arrived, close=False)
 
     query = _writer(typed, checkpoint, available_now, "upsert_batches").foreachBatch(write).start()
-    return _finish(query, available_now), table
-
+    _finish(query, available_now)
+    if available_now and close:
+        _apply_complete(spark, table, arrived, close=True)
+    return query, table

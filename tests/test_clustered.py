@@ -24,6 +24,9 @@ def test_zorder_keeps_rows_and_skips_files(spark, medium_dir):
     n = clustered.zorder_compact(spark, "zorder_case", ["event_type", "user_id"], f"{root}/z")
     table = spark.table("zorder_case")
     assert n < 40
+    # The busiest account has a tenth of all rows, and still no file is far above the average.
+    sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 2.5 * sum(sizes) / len(sizes)
     assert table.inputFiles() and len(table.inputFiles()) <= n
     assert _multiset(table) == _multiset(events)
     user = events.where(F.col("user_id").isNotNull()).groupBy("user_id").count().orderBy("count").first()["user_id"]
@@ -61,6 +64,18 @@ def test_partitioned_copy_is_created_once_and_clustered(spark, small_dir):
     spark.sql(f"DROP TABLE IF EXISTS {jobs.PARTITIONED_SILVER_TABLE}")
 
 
+def test_lookup_follows_its_dataset(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        want = jobs.product_silver_of(spark, folder).where(F.col("user_id") == jobs.LOOKUP_USER).count()
+        assert jobs.clustered_user_lookup(spark, folder).first()["event_count"] == want
+
+
+def test_text_bounds_tell_long_prefixes_apart(spark):
+    rows = [(f"a.common.prefix.{k:04d}", k) for k in range(512)]
+    z = with_zvalue(spark.createDataFrame(rows, "t string, u long"), ["t"]).select("_z").distinct().count()
+    assert z > 200
+
+
 def test_lookup_counts_and_pushes_the_filter(spark, small_dir):
     spark.sql(f"DROP TABLE IF EXISTS {jobs.PARTITIONED_SILVER_TABLE}")
     silver = jobs.product_silver_of(spark, small_dir)

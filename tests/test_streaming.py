@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow import jobs
-from clickflow.plans import layers
+from clickflow.plans import corrections, layers
 from clickflow.session import new_work_dir
 from clickflow.sources import landing
 from clickflow.sources.tables import read_events, read_landing, read_updates
@@ -121,3 +121,22 @@ def test_registered_stream_jobs_read_the_table_file(spark, small_dir):
     assert os.path.isfile(os.path.join(small_dir, "shop_events.parquet"))
     counts = jobs.stream_event_type_counts(spark, small_dir)
     _same(counts, read_events(spark, small_dir).groupBy("event_type").agg(F.count(F.lit(1)).alias("count")))
+
+
+def test_batch_spread_over_files_is_applied_whole(spark, small_dir):
+    updates = read_updates(spark, small_dir).where("batch_id <= 2")
+    events = read_events(spark, small_dir).where("event_time >= '2024-11-20'")
+    root = new_work_dir(spark, "test_stream_split")
+    folder, checkpoint = f"{root}/updates", f"{root}/checkpoint"
+    half = F.pmod(F.xxhash64(*updates.columns), F.lit(2))
+    ids = sorted(r[0] for r in updates.select("batch_id").distinct().collect())
+    for batch in ids:
+        for part in (0, 1):
+            updates.where((F.col("batch_id") == batch) & (half == part)).coalesce(1).write.mode("append").parquet(folder)
+            if (batch, part) == (ids[0], 0):  # a stop in the middle of a batch
+                streams.upsert_batches(spark, events, folder, f"{root}/table", checkpoint, files_per_trigger=1, close=False)
+    _, table = streams.upsert_batches(spark, events, folder, f"{root}/table", checkpoint, files_per_trigger=1)
+    _same(table.read_current(), corrections.corrected_table(spark, events, updates, f"{root}/whole").read_current())
+    updates.where(F.col("batch_id") == ids[0]).limit(1).write.mode("append").parquet(folder)
+    with pytest.raises(Exception, match="closed correction batches"):
+        streams.upsert_batches(spark, events, folder, f"{root}/table", checkpoint)
