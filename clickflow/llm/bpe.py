@@ -246,6 +246,7 @@ def encode_documents(
             if decode:
                 columns["decoded"] = pa.array(map(tool.decode, ids), pa.string())
             yield pa.RecordBatch.from_pydict(columns)
+        tool.known.clear()  # the worker lives on after the task
 
     source = with_utf8(docs, [id_col], text_col)
     kind = source.schema[id_col].dataType.simpleString()

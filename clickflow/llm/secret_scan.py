@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.texts import slices, with_utf8
+from clickflow.llm.texts import batch_fewer_rows, slices, with_utf8
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -138,6 +138,7 @@ def redact(docs: DataFrame, model: RandomnessModel | None = None, *, mark: str =
                 texts = [None if t is None else _without(t, _scanned(t, model), mark) for t in batch[text_col].to_pylist()]
                 yield batch.set_column(at, text_col, pa.array(texts, pa.string()))
 
+    batch_fewer_rows(docs)
     return docs.mapInArrow(run, docs.schema)
 
 

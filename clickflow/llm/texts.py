@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 #: Bytes of text handled at a time, which bounds a task's memory whatever a batch holds.
 SLICE_BYTES = 2_000_000
 
+#: Rows of an Arrow batch. Spark's default of 10,000 suits numbers, not texts of up to megabytes.
+BATCH_ROWS = 1000
+
 #: Words remembered by a worker before it starts afresh.
 MAX_REMEMBERED = 400_000
 
@@ -27,8 +30,16 @@ MIX_A = np.uint64(0x9E3779B97F4A7C15)
 MIX_B = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def batch_fewer_rows(docs: DataFrame) -> None:
+    """Lower the session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` to ``BATCH_ROWS`` if it is larger."""
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, BATCH_ROWS)
+
+
 def with_utf8(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``keep`` and the text as UTF-8 bytes (NULL stays NULL) in ``utf8``."""
+    batch_fewer_rows(docs)
     return docs.select(*keep, F.col(text_col).cast("string").cast("binary").alias("utf8"))
 
 
@@ -42,6 +53,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "utf8", limit: int = S
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+    pa.default_memory_pool().release_unused()  # the worker lives on after the task
 
 
 class WordHashes(dict):
