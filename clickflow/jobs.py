@@ -180,6 +180,21 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.abandoned_carts(_events(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.bought_together(_events(spark, data_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.retention_cohorts(_events(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each user that they haven't bought, best first."""
+    from clickflow.plans import recommendations
+
+    return recommendations.recommend(_events(spark, data_dir), new_work_dir(spark, "recommendations"))
+
+
 def monthly_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = profiles.with_month(metrics.valid_events(_events(spark, data_dir)))
     return profiles.monthly_brand_revenue(valid)
@@ -378,6 +393,16 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_audit(landing.parse_lines(read_landing(spark, data_dir)))
 
 
+def landed_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log after the landed log files were added to it, each line once."""
+    from clickflow.plans import landed_log
+
+    root = new_work_dir(spark, "landed_log")
+    landed_log.start_log(_events(spark, data_dir), f"{root}/log")
+    landed_log.add_lines(spark, read_landing(spark, data_dir), f"{root}/log", f"{root}/quarantine")
+    return landed_log.read_log(spark, f"{root}/log")
+
+
 # ------------------------------------------------------------ corrections and versions
 
 # Instants the version jobs use when the caller gives none.
@@ -618,6 +643,17 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_batches(spark, f"{root}/bronze")
 
 
+def stream_landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file its lines, headers, rejected, repeated and late lines, counted as the lines stream in."""
+    from clickflow.sources.tables import table_path
+    from clickflow.streaming import jobs as streams
+
+    use_utc(spark)
+    root = _stream_root(spark, "stream_audit")
+    streams.landing_file_audit(spark, table_path(data_dir, "landing_events"), f"{root}/audit", f"{root}/checkpoint")
+    return streams.read_latest(spark, f"{root}/audit")
+
+
 def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
@@ -625,7 +661,7 @@ def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = _stream_root(spark, "stream_counts")
     streams.event_type_counts(spark, table_path(data_dir, "shop_events"), f"{root}/counts", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts")
+    return streams.read_latest(spark, f"{root}/counts")
 
 
 def stream_session_dedup_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -645,7 +681,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = _stream_root(spark, "stream_hourly")
     streams.hourly_revenue(spark, table_path(data_dir, "shop_events"), f"{root}/hourly", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/hourly")
+    return streams.read_latest(spark, f"{root}/hourly")
 
 
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,15 +79,10 @@ def salted_full_join(
 ) -> DataFrame:
     """Full outer join on ``keys`` with one merged key column, skew-safe.
 
-    Matched pairs come from the salted inner join; unmatched rows of each side
-    are found with anti joins, the small side against the distinct keys of the
+    A salted left join gives the rows of the large side, matched or not. Rows of
+    the small side alone are found by an anti join with the distinct keys of the
     large side, which Spark pre-aggregates before shuffling.
     """
-    matched = salted_join(large, small, keys, "inner", rows_per_task)
-    large_only = salted_join(large, small.select(*keys), keys, "left_anti", rows_per_task)
-    large_keys = large.select(*keys).distinct()
-    small_only = small.join(large_keys, on=keys, how="left_anti")
-    cols = matched.columns
-    return matched.unionByName(large_only, allowMissingColumns=True).unionByName(
-        small_only, allowMissingColumns=True
-    ).select(*cols)
+    joined = salted_join(large, small, keys, "left", rows_per_task)
+    small_only = small.join(large.select(*keys).distinct(), on=keys, how="left_anti")
+    return joined.unionByName(small_only, allowMissingColumns=True)

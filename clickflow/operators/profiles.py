@@ -7,12 +7,16 @@ no task receives all rows of a busy user or session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import is_valid_event, MONEY, exact_sum, is_weekend, percent_rate, utc_date
+from clickflow.operators.joins import salted_join
 from clickflow.operators.metrics import _SQL_VALID, count_type, sql_rate
 
+#: Products of a basket that meet the whole basket in one task.
+BASKET_BLOCK = 1000
+
 
 def _partials(df: DataFrame, keys: list) -> DataFrame:
     return df.groupBy(*keys).agg(
@@ -176,6 +180,42 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(events: DataFrame) -> DataFrame:
+    """Each pair of products bought in one session: sessions with both, and with either.
+
+    Pairs of a large basket are formed in blocks, so no task forms all of them.
+    """
+    bought = events.where((F.col("event_type") == "purchase") & F.col("user_session").isNotNull())
+    baskets = bought.select("user_session", F.col("product_id").alias("product_a")).distinct()
+    others = baskets.withColumnRenamed("product_a", "product_b")
+    pairs = salted_join(baskets, others, ["user_session"], rows_per_task=BASKET_BLOCK).where("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("sessions_together"))
+    sizes = baskets.groupBy("product_a").agg(F.count("*").alias("sessions_a"))
+    return (
+        together.join(sizes, "product_a")
+        .join(sizes.withColumnsRenamed({"product_a": "product_b", "sessions_a": "sessions_b"}), "product_b")
+        .select("product_a", "product_b", "sessions_together", "sessions_a", "sessions_b")
+    )
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Users first seen in each week, and how many of them are active in each week from then on.
+
+    Weeks begin on Monday. A user is reduced to the set of their active weeks
+    before the shuffle, however many events they have.
+    """
+    week = F.to_date(F.date_trunc("week", "event_time"))
+    users = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    active = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = active.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("active_users"))
+    # All of a cohort's users are active in its first week.
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", cohort_users).withColumn(
+        "retention_rate", percent_rate("active_users", "cohort_users")
+    )
+
+
 USER_FUNNEL_BY_SESSION_SQL = """
 SELECT user_session,
        CASE WHEN bool_or(event_type = 'purchase') THEN 'purchase' WHEN bool_or(event_type = 'cart') THEN 'cart'
@@ -197,3 +237,29 @@ WHERE NOT EXISTS (
   SELECT 1 FROM shop_events g WHERE g.user_session = c.user_session AND g.product_id IS NOT DISTINCT FROM c.product_id
     AND g.event_type IN ('purchase', 'remove_from_cart') AND g.event_time >= c.carted_at)
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT user_session, product_id FROM shop_events WHERE event_type = 'purchase' AND user_session IS NOT NULL
+),
+sizes AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS sessions_together,
+       (SELECT n FROM sizes WHERE product_id = a.product_id) AS sessions_a,
+       (SELECT n FROM sizes WHERE product_id = b.product_id) AS sessions_b
+FROM baskets a JOIN baskets b ON a.user_session = b.user_session AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', event_time)) AS DATE) AS week
+  FROM shop_events WHERE user_id IS NOT NULL
+),
+placed AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM active)
+SELECT cohort_week, weeks_later, active_users, cohort_users, {sql_rate('active_users', 'cohort_users')} AS retention_rate
+FROM (
+  SELECT p.cohort_week, CAST((p.week - p.cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS active_users,
+         (SELECT count(DISTINCT user_id) FROM placed c WHERE c.cohort_week = p.cohort_week) AS cohort_users
+  FROM placed p GROUP BY 1, 2
+)
+"""

@@ -154,12 +154,23 @@ class DailyGold:
         self._mark(0, -1)
 
     def refresh(self, table: VersionedTable) -> list[int]:
-        """Fold every version made by a batch and not yet refreshed into the table, in order."""
+        """Fold every version made by a batch and not yet refreshed into the table, in order.
+
+        What changed in versions that retention has purged is no longer known. If
+        any of them is still to be folded in, all dates are computed anew from the
+        oldest version that can be read.
+        """
         done = self.refreshed_versions()
-        folded = []
-        for version, _batch in table.batch_versions():
-            if version in done:
-                continue
+        pending = [version for version, _batch in table.batch_versions() if version not in done]
+        oldest = table.oldest_readable()
+        folded = [version for version in pending if version <= oldest]
+        if folded:
+            fresh = daily_metrics(table.read_version(oldest))
+            known = {r[0] for r in self.read().select("event_date").collect()} | {r[0] for r in fresh.select("event_date").collect()}
+            self._write(self.spark.createDataFrame([(d,) for d in sorted(known)], "event_date date").join(fresh, "event_date", "left"))
+            for version in folded:
+                self._mark(version, -1)
+        for version in pending[len(folded):]:
             # Dates of one batch: bounded by the calendar, not by the data.
             dates = table.changed_dates(version)
             if dates:

@@ -8,6 +8,8 @@ built-in expressions, evaluated inside the scan's generated code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,13 @@ def _clean(c: str) -> Column:
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 
-def parse_lines(landing: DataFrame) -> DataFrame:
+def parse_lines(landing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add typed columns, ``is_header`` and ``reject_reason`` (NULL for good lines).
 
     Output columns: source_file, line_no, the eight typed event columns,
-    is_header, reject_reason.
+    is_header, reject_reason, the eight fields as text, and the columns ``keep``.
     """
-    cleaned = landing.select("source_file", "line_no", *[_clean(c).alias(c) for c in EVENT_COLUMNS])
+    cleaned = landing.select("source_file", "line_no", *keep, *[_clean(c).alias(c) for c in EVENT_COLUMNS])
     header = F.lit(True)
     for c in EVENT_COLUMNS:
         header = header & F.coalesce(F.col(c) == F.lit(c), F.lit(False))
@@ -63,21 +65,22 @@ def parse_lines(landing: DataFrame) -> DataFrame:
         header.alias("is_header"),
         F.when(~header, reason).alias("reject_reason"),
         *[F.col(c).alias(f"raw_{c}") for c in EVENT_COLUMNS],
+        *keep,
     )
 
 
 TYPED_COLUMNS = ["source_file", "line_no"] + EVENT_COLUMNS
 
 
-def good_lines(parsed: DataFrame) -> DataFrame:
+def good_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lines that parse, typed, repeats kept."""
-    return parsed.where(~F.col("is_header") & F.col("reject_reason").isNull()).select(*TYPED_COLUMNS)
+    return parsed.where(~F.col("is_header") & F.col("reject_reason").isNull()).select(*TYPED_COLUMNS, *keep)
 
 
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
+def quarantined_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lines that are neither header nor good: the text as landed (trimmed) and the reason."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in EVENT_COLUMNS], "reject_reason"
+        "source_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in EVENT_COLUMNS], "reject_reason", *keep
     )
 
 
@@ -87,43 +90,58 @@ def ingest(parsed: DataFrame, good_path: str, quarantine_path: str) -> None:
     good_lines(parsed).write.mode("overwrite").parquet(good_path)
 
 
-def file_audit(parsed: DataFrame) -> DataFrame:
-    """Per landed file: lines, header, rejected, repeated and late lines.
+def _landing_date() -> Column:
+    return F.to_date(F.regexp_extract("source_file", LANDING_DATE_PATTERN, 1))
 
-    Copies of a line share (source_file, line_no) and all values, so lines are
-    first counted per (file, line number) and then per file; both aggregations
-    combine map-side, so one very large file does not land in one task.
-    """
-    landing_date = F.to_date(F.regexp_extract("source_file", LANDING_DATE_PATTERN, 1))
+
+def audited_lines(parsed: DataFrame) -> DataFrame:
+    """What each line adds to its file's audit: header, rejected or late."""
     good = ~F.col("is_header") & F.col("reject_reason").isNull()
-    flagged = parsed.select(
+    return parsed.select(
         "source_file",
         "line_no",
+        F.lit(1).alias("n"),
         F.col("is_header").cast("int").alias("h"),
         (~F.col("is_header") & F.col("reject_reason").isNotNull()).cast("int").alias("r"),
-        (good & (F.to_date("event_time") < landing_date)).cast("int").alias("l"),
-    )
-    per_line = flagged.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("h").alias("h"), F.sum("r").alias("r"), F.sum("l").alias("l")
+        (good & (F.to_date("event_time") < _landing_date())).cast("int").alias("l"),
     )
-    return per_line.groupBy("source_file").agg(
+
+
+def audit_of(lines: DataFrame, different: Column) -> DataFrame:
+    """Sum ``n``, ``h``, ``r`` and ``l`` by file; ``different`` aggregates the number of different lines."""
+    sums = lines.groupBy("source_file").agg(
         F.sum("n").cast("long").alias("lines"),
         F.sum("h").cast("long").alias("header_lines"),
         F.sum("r").cast("long").alias("rejected_lines"),
-        (F.sum("n") - F.count("line_no")).cast("long").alias("repeated_lines"),
+        (F.sum("n") - different).cast("long").alias("repeated_lines"),
         F.sum("l").cast("long").alias("late_lines"),
-    ).select(
-        "source_file",
-        F.to_date(F.regexp_extract("source_file", LANDING_DATE_PATTERN, 1)).alias("landing_date"),
-        "lines",
-        "header_lines",
-        "rejected_lines",
-        "repeated_lines",
-        "late_lines",
     )
+    counts = ["lines", "header_lines", "rejected_lines", "repeated_lines", "late_lines"]
+    return sums.select("source_file", _landing_date().alias("landing_date"), *counts)
+
 
+def file_audit(parsed: DataFrame) -> DataFrame:
+    """Per landed file: lines, header, rejected, repeated and late lines.
+
+    Copies of a line share (source_file, line_no) and all values, so lines are
+    first counted per (file, line number) and then per file; both aggregations
+    combine map-side, so one very large file does not land in one task.
+    """
+    per_line = audited_lines(parsed).groupBy("source_file", "line_no").agg(*[F.sum(c).alias(c) for c in ("n", "h", "r", "l")])
+    return audit_of(per_line, F.count("line_no"))
 
-_SQL_PARSED = r"""
+
+# What makes two deliveries of a line the same line.
+SAME_LINE_SQL = r"""(
+    SELECT DISTINCT regexp_replace(source_file, '_retry\.csv$', '.csv') AS source_file, line_no, event_time, event_type,
+           product_id, category_code, brand, price, user_id, user_session
+    FROM landing_events
+  )"""
+
+
+def _sql_parsed(lines: str = "landing_events") -> str:
+    """Common table expressions that clean, type and judge the rows of ``lines``."""
+    return r"""
 WITH c AS (
   SELECT source_file, line_no,
     NULLIF(regexp_replace(event_time, '^\s+|\s+$', '', 'g'), '') AS event_time,
@@ -134,7 +152,7 @@ WITH c AS (
     NULLIF(regexp_replace(price, '^\s+|\s+$', '', 'g'), '') AS price,
     NULLIF(regexp_replace(user_id, '^\s+|\s+$', '', 'g'), '') AS user_id,
     NULLIF(regexp_replace(user_session, '^\s+|\s+$', '', 'g'), '') AS user_session
-  FROM landing_events
+  FROM """ + lines + r"""
 ),
 p AS (
   SELECT *,
@@ -155,15 +173,16 @@ q AS (
 )
 """
 
+
 # Typed good lines of the landed files.
-LANDING_TYPED_INGEST_SQL = _SQL_PARSED + """
+LANDING_TYPED_INGEST_SQL = _sql_parsed() + """
 SELECT source_file, line_no, ts AS event_time, event_type, pid AS product_id, category_code, brand,
        pr AS price, uid AS user_id, user_session
 FROM q WHERE good
 """
 
 # Per landed file audit.
-LANDING_FILE_AUDIT_SQL = _SQL_PARSED + r"""
+LANDING_FILE_AUDIT_SQL = _sql_parsed() + r"""
 SELECT source_file, CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS landing_date,
        count(*) AS lines,
        count(*) FILTER (WHERE is_header) AS header_lines,
@@ -173,3 +192,10 @@ SELECT source_file, CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2
                         < CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)) AS late_lines
 FROM q GROUP BY source_file
 """
+
+# The click log with every different good line of the landed files added once.
+LANDED_LOG_LOAD_SQL = _sql_parsed(SAME_LINE_SQL) + """
+SELECT event_time, event_type, product_id, category_code, brand, price, user_id, user_session FROM shop_events
+UNION ALL
+SELECT timezone('UTC', ts), event_type, pid, category_code, brand, pr, uid, user_session FROM q WHERE good
+"""

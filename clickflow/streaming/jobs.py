@@ -8,7 +8,9 @@ replayed micro-batch leaves the same result:
 
 * ``foreachBatch`` sinks write each micro-batch into its own folder
   ``micro_batch=<id>`` with overwrite (a replay rewrites the same folder), or
-  rewrite a complete aggregate, or skip correction batches already applied.
+  skip correction batches already applied;
+* a complete aggregate also goes to a folder of its own each time, and
+  :func:`read_latest` reads the newest that is complete, so readers always find one.
 
 With ``available_now`` (the default) a job drains whatever is present now and
 stops; otherwise it returns the running query for continuous use.
@@ -19,26 +21,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickflow.functions.columns import MONEY, least_row, product_name
 from clickflow.operators.dedup import keep_least_per_key
 from clickflow.plans.corrections import SESSION_TIME_KEYS, INITIAL_LOAD_TIME
 from clickflow.plans.versioned import VersionedTable
 from clickflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDING_SCHEMA
-from clickflow.session import is_file, path_exists
+from clickflow.session import complete_folders, delete_path, is_file, path_exists
 from clickflow.sources import landing
 from clickflow.sources.tables import typed_updates
 
 BATCH_COLUMN = "micro_batch"
 
 
-def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """``source`` as a Parquet file stream with the schema its files declare.
+def read_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """``source`` as a Parquet file stream with ``schema``, by default the one its files declare.
 
     A folder streams every file that lands in it; a single file streams that
     file (its folder, filtered to the file's name).
     """
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(source).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_file(spark, source):
@@ -76,9 +81,33 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
+class _Snapshots:
+    """Writes a whole result per micro-batch and removes those that it wrote itself, but for the last two."""
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self.written: list[int] = []
+
+    def __call__(self, result: DataFrame, batch_id: int) -> None:
+        _write_batch(result, self.path, batch_id)
+        self.written.append(batch_id)
+        if len(self.written) > 2:
+            delete_path(result.sparkSession, f"{self.path}/{BATCH_COLUMN}={self.written.pop(0)}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result below ``path``."""
+    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={complete_folders(spark, path, f'{BATCH_COLUMN}=')[-1]}")
+
+
 # ------------------------------------------------------------ landing -> bronze
 
 
+def landed_lines(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines as a stream; the folder may still be empty."""
+    return read_stream(spark, source, files_per_trigger, LANDING_SCHEMA)
+
+
 def landing_to_bronze(
     spark: SparkSession,
     source: str,
@@ -89,10 +118,7 @@ def landing_to_bronze(
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Type landed lines as they arrive: good rows to ``bronze``, bad lines with reasons to ``quarantine``."""
-    types = {f.name: f.dataType for f in LANDING_SCHEMA.fields}
-    lines = read_stream(spark, source, files_per_trigger).select(
-        *[F.col(c).cast(types[c]).alias(c) for c in types]
-    )
+    lines = landed_lines(spark, source, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = landing.parse_lines(batch).persist()
@@ -104,6 +130,31 @@ def landing_to_bronze(
     return _finish(query, available_now)
 
 
+def landing_file_audit(
+    spark: SparkSession,
+    source: str,
+    audit: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Per landed file the counts of :func:`clickflow.sources.landing.file_audit`, kept current as lines arrive.
+
+    A file's lines may come in several portions. Which line numbers were seen is
+    part of the state, spread over all tasks by file and number, so a line that
+    comes again in a later portion still counts as repeated.
+    """
+    lines = landing.audited_lines(landing.parse_lines(landed_lines(spark, source, files_per_trigger)))
+    numbers = landed_lines(spark, source, files_per_trigger).where(F.col("line_no").isNotNull())
+    zero = F.lit(0)
+    seen = numbers.select("source_file", "line_no").dropDuplicates().select(
+        "source_file", "line_no", zero.alias("n"), zero.alias("h"), zero.alias("r"), zero.alias("l"), F.lit(1).alias("d")
+    )
+    counted = landing.audit_of(lines.withColumn("d", zero).unionByName(seen), F.sum("d"))
+    query = _writer(counted, checkpoint, available_now, "landing_file_audit").outputMode("complete")
+    return _finish(query.foreachBatch(_Snapshots(audit)).start(), available_now)
+
+
 # ------------------------------------------------------------ running counts
 
 
@@ -115,13 +166,10 @@ def event_type_counts(
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running rows per event type; the counts table is rewritten whole after each micro-batch."""
+    """Running rows per event type, written whole after each micro-batch."""
     agg = event_stream(spark, source, files_per_trigger).groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts)
-
-    query = _writer(agg, checkpoint, available_now, "event_type_counts").outputMode("complete").foreachBatch(write)
+    query = _writer(agg, checkpoint, available_now, "event_type_counts").outputMode("complete").foreachBatch(_Snapshots(counts))
     return _finish(query.start(), available_now)
 
 
@@ -141,34 +189,52 @@ def session_dedup_silver(
 
     The state holds the least row seen per key, so a late row that sorts first
     replaces the earlier choice and the result equals the batch silver however
-    the rows arrive. Each micro-batch writes the keys whose row changed into its
-    own folder; :func:`read_dedup_silver` takes every key's latest row. Without
-    ``late_limit`` no row is dropped for lateness and key state lives as long as
-    the checkpoint; with it (for example ``'7 days'``), keys older than the
-    watermark are finalised and their state dropped.
+    the rows arrive. Each micro-batch writes the keys whose row changed below
+    ``changes``; once the stream has caught up they are merged into ``table``,
+    which holds each key once. Without ``late_limit`` no row is dropped for
+    lateness and key state lives as long as the checkpoint; with it (for example
+    ``'7 days'``), keys older than the watermark are finalised and their state dropped.
     """
     events = event_stream(spark, source, files_per_trigger).where(F.col("price") > 0)
     if late_limit:
         events = events.withWatermark("event_time", late_limit)
     least = events.groupBy(*SESSION_TIME_KEYS).agg(F.min(least_row(EVENT_COLUMNS)).alias("_least"))
-    rows = least.select(*[F.col(f"_least.{c}").alias(c) for c in EVENT_COLUMNS])
+    rows = least.select(*[F.col(f"_least.{c}").alias(c) for c in EVENT_COLUMNS]).withColumn("product_name", product_name())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, silver, batch_id)
+        _write_batch(batch, f"{silver}/changes", batch_id)
+
+    query = _writer(rows, checkpoint, available_now, "session_dedup_silver").outputMode("update").foreachBatch(write).start()
+    _finish(query, available_now)
+    if available_now:
+        merge_silver_changes(spark, silver)
+    return query
+
+
+def _silver_parts(spark: SparkSession, silver: str) -> tuple[int, list[int]]:
+    """The last micro-batch merged into the silver table, -1 if none is, and those after it."""
+    merged = complete_folders(spark, f"{silver}/table", f"{BATCH_COLUMN}=")
+    last = merged[-1] if merged else -1
+    return last, [b for b in complete_folders(spark, f"{silver}/changes", f"{BATCH_COLUMN}=") if b > last]
 
-    query = _writer(rows, checkpoint, available_now, "session_dedup_silver").outputMode("update").foreachBatch(write)
-    return _finish(query.start(), available_now)
+
+def merge_silver_changes(spark: SparkSession, silver: str) -> None:
+    """Write the silver table anew with all changes merged, if there are any; a continuous stream's owner runs this now and then."""
+    _, newer = _silver_parts(spark, silver)
+    if newer:
+        _write_batch(read_dedup_silver(spark, silver), f"{silver}/table", newer[-1])
 
 
 def read_dedup_silver(spark: SparkSession, silver: str) -> DataFrame:
     """The streamed silver: every key's least row so far, with product_name.
 
-    Later versions of a key only ever sort lower, so the least row across the
-    micro-batch folders is the latest one; compacting the folders into one
-    table is this same read written back.
+    Later versions of a key only ever sort lower, so where changes aren't merged
+    yet, the least row of table and changes is the latest.
     """
-    rows = keep_least_per_key(read_batches(spark, silver), SESSION_TIME_KEYS)
-    return rows.withColumn("product_name", product_name())
+    last, newer = _silver_parts(spark, silver)
+    parts = [f"{silver}/table/{BATCH_COLUMN}={last}"] * (last >= 0) + [f"{silver}/changes/{BATCH_COLUMN}={b}" for b in newer]
+    rows = spark.read.parquet(*parts)
+    return keep_least_per_key(rows, SESSION_TIME_KEYS) if newer else rows
 
 
 # ------------------------------------------------------------ hourly revenue
@@ -185,7 +251,7 @@ def hourly_revenue(
     """Purchases and revenue per one-hour event-time window, late rows counted in their window.
 
     One state row per hour holding a purchase: the state grows with the time
-    span, not with the rows, so the complete table is rewritten each batch.
+    span, not with the rows, so the complete table is written each batch.
     """
     purchases = event_stream(spark, source, files_per_trigger).where(F.col("event_type") == "purchase")
     agg = purchases.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
@@ -198,10 +264,7 @@ def hourly_revenue(
         F.col("revenue").cast("double").alias("revenue"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    query = _writer(shaped, checkpoint, available_now, "hourly_revenue").outputMode("complete").foreachBatch(write)
+    query = _writer(shaped, checkpoint, available_now, "hourly_revenue").outputMode("complete").foreachBatch(_Snapshots(out))
     return _finish(query.start(), available_now)
 
 

@@ -153,6 +153,21 @@ def test_incremental_daily_gold_equals_full_recompute(spark, scale):
     assert not oracle.diff(oracle.rows_of_spark(got), want)
 
 
+def test_daily_gold_catches_up_after_retention(spark, small_dir):
+    from clickflow.operators.metrics import daily_metrics
+
+    events = read_events(spark, small_dir)
+    updates = read_updates(spark, small_dir).where("batch_id <= 3")
+    table = corrections.corrected_table(spark, events, updates.where("batch_id <= 2"), new_work_dir(spark, "test_gold_table"))
+    gold = corrections.DailyGold(spark, new_work_dir(spark, "test_gold"))
+    gold.start(table.read_version(0))
+    assert table.purge_before(dt.datetime(2025, 1, 1)) > 0
+    table.apply_batches(updates, corrections.SESSION_TIME_KEYS)
+    assert gold.refresh(table) and not gold.refresh(table)
+    want = daily_metrics(table.read_current()).select(*corrections.DAILY_COLUMNS)
+    assert sorted(map(tuple, gold.read().collect())) == sorted(map(tuple, want.collect()))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_upsert_by_user_time_matches_brute_force(spark, scale):
     events = _frame(scale, "shop_events")[EVENT_COLUMNS]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow import jobs
 from clickflow.plans import corrections, layers
-from clickflow.session import new_work_dir
+from clickflow.session import complete_folders, new_work_dir
 from clickflow.sources import landing
 from clickflow.sources.tables import read_events, read_landing, read_updates
 from clickflow.streaming import jobs as streams
@@ -57,7 +57,7 @@ def test_event_type_counts_survive_restart(spark, events):
         streams.event_type_counts(spark, folder, f"{root}/counts", checkpoint, files_per_trigger=files_per_trigger)
 
     root = _two_runs(spark, events, start)
-    _same(spark.read.parquet(f"{root}/counts"), events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count")))
+    _same(streams.read_latest(spark, f"{root}/counts"), events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count")))
 
 
 def test_hourly_revenue_counts_late_rows(spark, events):
@@ -65,7 +65,7 @@ def test_hourly_revenue_counts_late_rows(spark, events):
         streams.hourly_revenue(spark, folder, f"{root}/hourly", checkpoint, files_per_trigger=files_per_trigger)
 
     root = _two_runs(spark, events, start)
-    got = spark.read.parquet(f"{root}/hourly")
+    got = streams.read_latest(spark, f"{root}/hourly")
     want = (
         events.where("event_type = 'purchase'")
         .groupBy(F.date_trunc("hour", "event_time").alias("window_start"))
@@ -86,6 +86,19 @@ def test_dedup_silver_keeps_one_row_per_key(spark, events):
     assert got.count() == want.count()
     assert got.groupBy(*keys).count().where("count > 1").count() == 0
     _same(got, want.drop("ingestion_ts"))
+    stored = complete_folders(spark, f"{root}/silver/table", "micro_batch=")
+    _same(spark.read.parquet(f"{root}/silver/table/micro_batch={stored[-1]}"), got)
+
+
+def test_file_audit_counts_lines_that_come_in_portions(spark, small_dir):
+    lines = read_landing(spark, small_dir)
+    lines = lines.unionByName(lines.where("line_no % 5 = 0").withColumn("event_type", F.lit("view")))
+
+    def start(spark, folder, checkpoint, files_per_trigger, root):
+        streams.landing_file_audit(spark, folder, f"{root}/audit", checkpoint, files_per_trigger=files_per_trigger)
+
+    root = _two_runs(spark, lines, start)
+    _same(streams.read_latest(spark, f"{root}/audit"), landing.file_audit(landing.parse_lines(lines)))
 
 
 def test_landing_to_bronze_resumes_exactly_once(spark, small_dir):
