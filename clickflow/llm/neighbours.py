@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.storing import stored
 from clickflow.llm.texts import group_starts, map_groups
 
-#: Vectors of one bucket that meet the queries in one task, on average.
+#: Vectors of one bucket, and queries looking into it, that meet in one task on average.
 BUCKET_ROWS = 4000
 
 
@@ -103,10 +103,11 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.select("id", "vector").mapInArrow(run, "id long, key binary")
 
 
-def _hashed(vectors: DataFrame, tables: int, probes: int, splits: int, asks: bool) -> DataFrame:
+def _hashed(vectors: DataFrame, tables: int, probes: int, splits: int, teams: int, asks: bool) -> DataFrame:
     """A row for each bucket that a vector lies in, or that a query looks into.
 
-    Large buckets are split by id; a query looks into all parts.
+    Large buckets are split by id, and so are many queries into teams. Each part
+    of a bucket meets each team in a group of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +119,10 @@ def _hashed(vectors: DataFrame, tables: int, probes: int, splits: int, asks: boo
             data /= np.linalg.norm(data, axis=1, keepdims=True)
             for table in range(tables):
                 for axes in closest_axes(data, table, probes).T:
-                    for split in range(splits) if asks else [np.abs(batch["first"].to_numpy()) % splits]:
-                        bucket = (axes.astype(np.int64) * tables + table) * splits + split
+                    own = np.abs(batch["first"].to_numpy()) % (teams if asks else splits)
+                    for other in range(splits if asks else teams):
+                        split, team = (other, own) if asks else (own, other)
+                        bucket = ((axes.astype(np.int64) * tables + table) * splits + split) * teams + team
                         yield pa.RecordBatch.from_pydict({
                             "bucket": pa.array(bucket), "asks": pa.array([asks] * len(bucket)), "first": batch["first"], "vector": batch["vector"]
                         })
@@ -175,9 +178,10 @@ def nearest(
     rows = rows.where(_usable(F.col("vector"), most["size"] if most else 1))
     known = stored(_distinct_vectors(rows, neighbours + 1), "distinct-vectors")
     asked = stored(_keyed(rows.where("asks")).join(known.select("key", "first"), "key").select("id", F.col("first").alias("query")), "queries")
-    splits = known.count() // (2 * (most["size"] if most else 1) * BUCKET_ROWS) + 1
+    room = 2 * (most["size"] if most else 1) * BUCKET_ROWS
+    splits, teams = known.count() // room + 1, asked.count() * probes // room + 1
     queries = known.join(asked.select(F.col("query").alias("first")).distinct(), "first", "left_semi")
-    buckets = _hashed(known, tables, 1, splits, False).unionByName(_hashed(queries, tables, probes, splits, True))
+    buckets = _hashed(known, tables, 1, splits, teams, False).unionByName(_hashed(queries, tables, probes, splits, teams, True))
 
     # One neighbour more than asked for, as a query finds itself.
     best = Window.partitionBy("query").orderBy("score", "first")

@@ -41,9 +41,13 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def strings_beside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Long strings that no span touches."""
+    """Long strings that no span, of spans sorted by start, touches."""
+    reached = k = 0  # the furthest end of the spans that begin before the string ends
     for m in STRING.finditer(text):
-        if all(m.end() <= start or end <= m.start() for start, _, end in spans):
+        while k < len(spans) and spans[k][0] < m.end():
+            reached = max(reached, spans[k][2])
+            k += 1
+        if reached <= m.start():
             yield m.span()
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.storing import stored
 
-#: Stretches that are numbered on their own, for each source and for the whole.
+#: Least number of stretches that are numbered on their own, for each source and for the whole.
 STRETCHES = 1024
+#: Rows of a stretch, on average, if there are more rows than that takes.
+STRETCH_ROWS = 100_000
 
 
 def _numbered(rows: DataFrame, group: list[str], stretch: str, order: list[Column], name: str) -> DataFrame:
@@ -57,12 +59,13 @@ def mixture_shards(
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
     )
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col("text_crc32")), 1)
-    rows = rows.withColumn("_drawn", drawn).withColumn("_part", F.shiftright("_drawn", 53).cast("int"))
-    rows = stored(rows, "shard-rows")
+    rows = stored(rows.withColumn("_drawn", drawn), "shard-rows")
+    stretches = max(STRETCHES, rows.count() // STRETCH_ROWS)
+    rows = rows.withColumn("_part", F.floor(F.col("_drawn") / float(2**63) * stretches).cast("int"))
     ties = [F.col(c) for c in ("_drawn", id_col, "text_crc32", "size")]
     ranked = _numbered(rows, ["_source"], "_part", ties, "_rank")
     share = (F.col("_rank") + 0.5) / F.col("_rank_of")
-    ranked = ranked.withColumn("_share", share).withColumn("_part", F.floor(F.col("_share") * STRETCHES).cast("int"))
+    ranked = ranked.withColumn("_share", share).withColumn("_part", F.floor(F.col("_share") * stretches).cast("int"))
     ranked = stored(ranked.withColumn("_all", F.lit(0)).drop("_rank", "_rank_of"), "shard-ranks")
     placed = _numbered(ranked, ["_all"], "_part", [F.col("_share"), F.col("_source"), *ties], "_place")
     # The first (rows mod shards) shards take one row more.

@@ -27,6 +27,9 @@ from clickflow.llm.texts import WordHashes, group_starts, hashed_words, map_grou
 #: Bits of an anchor's hash: few enough to move little, enough to tell 10^13 anchors apart for the most part.
 ANCHOR_BITS = 48
 
+#: Bytes of text whose hashes are compared at a time.
+PART_BYTES = 64_000_000
+
 _SENT = "part int, known boolean, codes binary, ids binary, others binary"
 
 
@@ -145,7 +148,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 13, id_col: str = "doc_id",
     other; a row without an id keeps its words and removes none. A NULL or empty
     text has no words. Other columns are left out.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    parts = max(size // PART_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = with_utf8(docs.withColumn("id", F.col(id_col).cast("long")), ["id"], text_col)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

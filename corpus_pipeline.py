@@ -24,11 +24,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: four fifths of their five-word shingles in common."""
+    """One document of each group of near copies: four fifths of their five-word shingles in common.
+
+    Rows that repeat an id and its text count once. Documents without an id all stay.
+    """
     groups = near_copies.near_copy_groups(docs, shingle_words=5, percent=80)
     gone = groups.where(~F.col("kept")).select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    named = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    return named.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
