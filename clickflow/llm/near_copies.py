@@ -8,7 +8,9 @@ so the share of equal ones, corrected for that, estimates the similarity and
 rules out most candidates. The others are compared on their full sets.
 
 Copies are never paired with each other one by one. Equal sets count as one
-from the start, and comparing stops as soon as two documents are connected.
+from the start, and comparing stops as soon as two documents are connected. The
+texts of a large group meet in blocks, each with one text that all blocks get.
+Mostly that connects the group, and only what is left apart meets the rest of it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from clickflow.llm.texts import MIX_A, WordHashes, group_starts, hashed_words, m
 FUNCTIONS = 128
 BAND = 4
 LOW_BITS = 4
-#: Documents compared in one task; larger groups are cut into blocks that meet in pairs.
+#: Documents compared at a time; larger groups are cut into blocks.
 BLOCK = 1000
 #: Candidates of one band key that one task looks through; those of larger ones all count as candidates.
 CROWD = 20_000
@@ -144,17 +146,41 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     return map_groups(few, None, ["key"], run, "a long, b long").unionByName(crowded).distinct()
 
 
+def _first_meetings(groups: DataFrame) -> DataFrame:
+    """Where documents of candidate groups meet first: in blocks, each of which also gets the group's smallest document."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    places = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return groups.join(sizes, "component").select("component", "node", F.transform(places, lambda k: F.struct(k.alias("low"), k.alias("high"))).alias("places"))
+
+
+def _second_meetings(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Where documents meet that the first ``links`` left apart though they are in one candidate group.
+
+    The largest connected part of a group needs no more links within itself. So
+    only the rest is dealt into blocks that meet each other and all of that part.
+    """
+    large = groups.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
+    members = groups.join(large, "component")
+    parts = connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi"))
+    members = stored(members.join(parts.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node")), "group-parts")
+    sizes = members.groupBy("component", "part").count().groupBy("component").agg(
+        F.max(F.struct("count", "part")).alias("most"), F.sum("count").alias("n")
+    )
+    sizes = sizes.where(F.col("n") > F.col("most.count")).select(
+        "component", F.col("most.part").alias("core"),
+        F.ceil(F.col("most.count") / BLOCK).cast("int").alias("cores"), F.ceil((F.col("n") - F.col("most.count")) / BLOCK).cast("int").alias("rests"),
+    )
+    drawn, in_core = F.xxhash64("node"), F.col("part") == F.col("core")
+    own = F.when(in_core, F.col("rests") + F.pmod(drawn, F.col("cores"))).otherwise(F.pmod(drawn, F.col("rests"))).cast("int")
+    met = F.sequence(F.lit(0), F.col("rests") + F.when(in_core, 0).otherwise(F.col("cores")) - 1)
+    places = F.transform(F.filter(met, lambda k: k != F.col("own")), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))
+    return members.join(sizes, "component").withColumn("own", own).select("component", "node", places.alias("places"))
+
+
 def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Links that connect, within each candidate group (``node``, ``component``), all documents similar on full sets."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").cast("binary").alias("utf8"))
-    texts, _ = sifted(texts, placed, "node")
-    # With several blocks, each meets every other one in a task of their own.
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
-    rows = texts.join(placed, "node").withColumn("other", F.explode(others)).select(
-        "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "utf8"
-    )
 
     def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
         ids = table["node"].to_numpy()
@@ -166,7 +192,13 @@ def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, id_
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
-    return map_groups(rows, None, ["component", "low", "high"], run, "a long, b long")
+    def compared(meetings: DataFrame) -> DataFrame:
+        wanted, _ = sifted(texts, meetings, "node")
+        rows = wanted.join(meetings, "node").withColumn("place", F.explode("places")).select("component", "place.*", "node", "utf8")
+        return map_groups(rows, None, ["component", "low", "high"], run, "a long, b long")
+
+    links = stored(compared(_first_meetings(groups)), "first-links")
+    return links.unionByName(compared(stored(_second_meetings(groups, links), "second-meetings")))
 
 
 def _overlap(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -64,6 +64,14 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in again.collect()} == want
 
 
+def test_a_chain_of_near_copies_longer_than_a_block_stays_one_group(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    # Neighbours share 85 % of their shingles, documents further apart less than 80 %.
+    rows = [(k, " ".join(f"w{j}" for j in range(8 * k, 8 * k + 100)), 1, "", "") for k in range(30)]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == 30 and {r["component_id"] for r in found} == {0}
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = [(None, "a b c", 1, "", ""), (None, "a b c", 1, "", ""), (5, "a b c", 1, "", ""), (5, "a b c", 1, "", ""), (9, "a b c", 1, "", "")]
     found = near_copies.near_copy_groups(spark.createDataFrame(rows, DOCS)).collect()
