@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from clickflow.llm.storing import stored
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every ``node`` has one ``next``, which has none itself."""
+    ends = edges.select("node", F.lit(2).alias("n")).unionByName(edges.select(F.col("next").alias("node"), F.lit(1).alias("n")).distinct())
+    return ends.groupBy("node").agg(F.sum("n").alias("n")).where("n > 2").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for the nodes of ``links`` (``a``, ``b``).
 
@@ -19,17 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("next")).distinct(), "links"
     )
-    state = None
-    while True:
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "next").cast("decimal(20,0)"))).first()
-        if found == state:
-            return edges.select("node", F.col("next").alias("component")).unionByName(
-                edges.select(F.col("next").alias("node"), F.col("next").alias("component")).distinct()
-            )
-        state = found
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("next").alias("node"), F.col("node").alias("next")))
         least = both.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("least"))
         large = both.where("next > node").join(least, "node").select(F.col("next").alias("node"), F.col("least").alias("next")).distinct()
         least = large.groupBy("node").agg(F.min("next").alias("least"))
         small = large.join(least, "node").where("next != least").select(F.col("next").alias("node"), F.col("least").alias("next"))
         edges = stored(small.unionByName(least.select("node", F.col("least").alias("next"))).distinct(), "links")
+    return edges.select("node", F.col("next").alias("component")).unionByName(
+        edges.select(F.col("next").alias("node"), F.col("next").alias("component")).distinct()
+    )

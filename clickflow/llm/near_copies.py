@@ -71,18 +71,25 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (agree - chance) / (1 - chance)
 
 
-def forest(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect what ``near`` connects: each member is compared only with those not yet reached."""
-    left = np.arange(size)
+def linked(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each member the first one that ``near`` connects it to: each is compared only with those not yet reached."""
+    first, left = np.arange(size), np.arange(size)
     while len(left):
-        queue, left = [int(left[0])], left[1:]
+        root, queue, left = left[0], [int(left[0])], left[1:]
         while queue and len(left):
-            member = queue.pop()
-            hit = near(member, left)
-            for other in left[hit].tolist():
-                yield member, other
-                queue.append(other)
+            hit = near(queue.pop(), left)
+            first[left[hit]] = root
+            queue += left[hit].tolist()
             left = left[~hit]
+    return first
+
+
+def stars(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the smallest id of each connected set to its other ids."""
+    least = ids.copy()
+    np.minimum.at(least, first, ids)
+    centre = least[first]
+    return centre[centre != ids], ids[centre != ids]
 
 
 def _profiles(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
@@ -136,11 +143,9 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
         a, b = [ids[two]], [ids[two + 1]]
         for start, size in zip(starts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
             own = marks[start : start + size]
-            links = list(forest(size, lambda k, rest: estimated_similarity(own[k], own[rest]) >= least))
-            if links:
-                one, other = np.array(links).T + start
-                a.append(ids[one])
-                b.append(ids[other])
+            one, other = stars(ids[start : start + size], linked(size, lambda k, rest: estimated_similarity(own[k], own[rest]) >= least))
+            a.append(one)
+            b.append(other)
         yield pa.RecordBatch.from_pydict({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
 
     return map_groups(few, None, ["key"], run, "a long, b long").unionByName(crowded).distinct()
@@ -154,15 +159,14 @@ def _first_meetings(groups: DataFrame) -> DataFrame:
     return groups.join(sizes, "component").select("component", "node", F.transform(places, lambda k: F.struct(k.alias("low"), k.alias("high"))).alias("places"))
 
 
-def _second_meetings(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Where documents meet that the first ``links`` left apart though they are in one candidate group.
+def _second_meetings(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """Where documents meet that are in one candidate group but not yet in one of the connected ``parts``.
 
     The largest connected part of a group needs no more links within itself. So
     only the rest is dealt into blocks that meet each other and all of that part.
     """
     large = groups.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
     members = groups.join(large, "component")
-    parts = connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi"))
     members = stored(members.join(parts.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node")), "group-parts")
     sizes = members.groupBy("component", "part").count().groupBy("component").agg(
         F.max(F.struct("count", "part")).alias("most"), F.sum("count").alias("n")
@@ -179,7 +183,7 @@ def _second_meetings(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Links that connect, within each candidate group (``node``, ``component``), all documents similar on full sets."""
+    """The parts of the candidate groups (``node``, ``component``) that links between full sets connect, in the same form."""
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").cast("binary").alias("utf8"))
 
     def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -188,8 +192,8 @@ def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, id_
         hashes, links = WordHashes(), []
         for start, end in zip(starts.tolist(), starts[1:].tolist()):
             sets = shingle_sets(table["utf8"].slice(start, end - start).to_pylist(), words, hashes)
-            links += [(ids[start + a], ids[start + b]) for a, b in forest(end - start, _overlap(sets, percent))]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
+            links.append(stars(ids[start:end], linked(end - start, _overlap(sets, percent))))
+        a, b = (np.concatenate(ends) for ends in zip(*links))
         yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
     def compared(meetings: DataFrame) -> DataFrame:
@@ -197,8 +201,9 @@ def _confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, id_
         rows = wanted.join(meetings, "node").withColumn("place", F.explode("places")).select("component", "place.*", "node", "utf8")
         return map_groups(rows, None, ["component", "low", "high"], run, "a long, b long")
 
-    links = stored(compared(_first_meetings(groups)), "first-links")
-    return links.unionByName(compared(stored(_second_meetings(groups, links), "second-meetings")))
+    parts = connected_components(compared(_first_meetings(groups)))
+    more = compared(stored(_second_meetings(groups, parts), "second-meetings"))
+    return connected_components(parts.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
 
 
 def _overlap(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -236,8 +241,7 @@ def near_copy_groups(
     )
     single = stored(single, "distinct-sets")
     candidates = stored(connected_components(_candidates(single, percent)), "candidate-groups")
-    links = _confirmed(docs, candidates, shingle_words, percent, id_col, text_col)
-    groups = connected_components(links)
+    groups = _confirmed(docs, candidates, shingle_words, percent, id_col, text_col)
     named = single.select("digest", F.col("id").alias("node")).join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
