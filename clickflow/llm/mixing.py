@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.storing import stored
 
+
 def tempered(tokens: dict[str, int], exponent: float) -> dict[str, float]:
     """Weights of sources with these token counts; the largest count is scaled to 1 first, so nothing overflows."""
     most = max(tokens.values())

@@ -28,7 +28,6 @@ WORD_CHAR = ~_SPACE & ((np.arange(256) & 0xC0) != 0x80)
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-
 def rules() -> dict[str, Column]:
     """What each rule calls a failure, from the measures."""
     words = F.col("n_words")
