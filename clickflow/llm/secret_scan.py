@@ -2,14 +2,18 @@
 
 Three patterns find secrets that look alike everywhere. Others are only random
 looking strings. Two character Markov models tell these from ordinary
-identifiers: one learned from strings known to be random, one from the other
-long strings of the same documents. A string is taken for a secret if the first
-model explains it much better than the second.
+identifiers: one learned from strings known to be random and from keys drawn from
+the usual alphabets, one from the other long strings of the same documents and
+from names put together from their words. A string is taken for a secret if the
+first model explains it much better than the second.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +29,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Strings that the models judge.
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
+#: A word of letters alone, of which names are made.
+WORD = re.compile(r"(?<!\S)[A-Za-z]{2,15}(?![^\s.,;:!?])")
+#: What keys are drawn from: base62, both kinds of base64, and either case with digits.
+ALPHABETS = [
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+    string.ascii_uppercase + string.digits,
+    string.ascii_lowercase + string.digits,
+]
+
 KINDS = ["assign", "access", "hex", "model"]
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODE = {c: k for k, c in enumerate(LETTERS)}
@@ -51,6 +66,30 @@ def strings_beside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
+def drawn_keys(count: int) -> list[str]:
+    """``count`` random keys over each alphabet, the same in every run."""
+    draw = random.Random(count)
+    return ["".join(draw.choices(letters, k=32)) for letters in ALPHABETS for _ in range(count)]
+
+
+def joined_names(text: str, count: int = 4) -> list[str]:
+    """Names as programs, paths and settings have them: words of the text joined, with a number or date among them."""
+    draw, names = random.Random(zlib.crc32(text.encode())), []
+    for _ in range(count if text else 0):
+        at = draw.randrange(len(text))
+        words = WORD.findall(text, at, at + 100)[1:4]
+        if not words:
+            continue
+        mark = draw.choice(["", "_", "-", "/", "=", "+"])
+        case = str.capitalize if not mark else draw.choice([str, str, str.upper, str.capitalize])
+        date = mark.join([str(draw.randint(1900, 2099)), f"{draw.randint(1, 12):02}", f"{draw.randint(1, 31):02}"])
+        number = draw.choice([str(draw.randint(0, 9)), str(draw.randint(10, 999)), date[:4], date])
+        words = [case(w) for w in words]
+        words.insert(draw.randint(0, len(words)), number)
+        names.append(mark.join(words))
+    return names
+
+
 class RandomnessModel:
     """Log-likelihood ratio of two first-order character models, per character."""
 
@@ -80,6 +119,9 @@ class RandomnessModel:
 def labelled_strings(docs: DataFrame, *, documents: int = 3000, strings: int = 20000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Strings of a sample of documents: ``string`` and ``random``, true for values that a pattern marks as secret.
 
+    Names joined from the documents' words are among the others: few texts hold
+    enough identifiers to learn from.
+
     The sample is about ``documents`` rows, chosen by a hash of their id and text,
     and at most ``strings`` strings.
     """
@@ -95,15 +137,20 @@ def labelled_strings(docs: DataFrame, *, documents: int = 3000, strings: int = 2
                 found += [(m[2], True) for m in ASSIGNED.finditer(text) if len(m[2]) >= 12]
                 found += [(text[a:b], True) for a, kind, b in spans if kind]
                 found += [(text[a:b], False) for a, b in strings_beside(text, spans)]
+                found += [(name, False) for name in joined_names(text)]
             yield pa.RecordBatch.from_pydict({"string": pa.array([s for s, _ in found], pa.string()), "random": pa.array([r for _, r in found], pa.bool_())})
 
     return with_utf8(docs.where(drawn), [], text_col).mapInArrow(run, "string string, random boolean").limit(strings)
 
 
 def train(samples: DataFrame) -> RandomnessModel:
-    """Fit the two models to labelled strings (``string``, ``random``); the sample is bounded, so the driver fits them."""
+    """Fit the two models to labelled strings (``string``, ``random``); the sample is bounded, so the driver fits them.
+
+    Patterns mostly find hex and digits, so each other alphabet gets as many keys as there are random strings.
+    """
     rows = [(r["string"], r["random"]) for r in samples.select("string", "random").toLocalIterator() if r["string"]]
-    return RandomnessModel([s for s, r in rows if r], [s for s, r in rows if not r])
+    found = [s for s, r in rows if r]
+    return RandomnessModel(found + drawn_keys(max(len(found), 300)), [s for s, r in rows if not r])
 
 
 def _scanned(text: str, model: RandomnessModel | None) -> list[Span]:
