@@ -4,8 +4,9 @@ Three patterns find secrets that look alike everywhere. Others are only random
 looking strings. Two character Markov models tell these from ordinary
 identifiers: one learned from strings known to be random and from keys drawn from
 the usual alphabets, one from the other long strings of the same documents and
-from names put together from their words. A string is taken for a secret if the
-first model explains it much better than the second.
+from names put together from their words. A string, or the part of it that looks most
+random, is taken for a secret if the first model explains it much better than the
+second.
 """
 
 from __future__ import annotations
@@ -26,8 +27,19 @@ from clickflow.llm.texts import batch_fewer_rows, slices, with_utf8
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Strings that the models judge.
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Strings that the models judge, and the length from which they do.
+SHORTEST = 16
+STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+
+#: What a string is cut into: a key never begins with "=", but may end with it, and may hold the other marks.
+PART = re.compile(r"[^=]+(?:=+$)?")
+PIECE = re.compile(r"[A-Za-z0-9]+")
+#: Pieces that are words, even if the documents' own words look different.
+PLAIN = re.compile(r"[A-Za-z][a-z]{4,}|[A-Z]{5,}")
+#: A piece that is so much likelier to be ordinary (in nats) ends a key.
+ORDINARY = 6.0
+#: So few characters between a key and the end of its part belong to the key.
+EDGE = 4
 
 #: A word of letters alone, of which names are made.
 WORD = re.compile(r"(?<!\S)[A-Za-z]{2,15}(?![^\s.,;:!?])")
@@ -115,6 +127,41 @@ class RandomnessModel:
         """Random by the models, and mixing digits with letters as generated keys do."""
         return any(c.isdigit() for c in text) and any(c.isalpha() for c in text) and self.score(text) > self.threshold
 
+    def secrets(self, text: str) -> list[tuple[int, int]]:
+        """Where the secrets in a string are: keys without the names and paths joined to them, or else the whole string."""
+        codes = [CODE[c] for c in text]
+        upto = [0.0, *np.cumsum(self.ratio[codes[:-1], codes[1:]]).tolist()]
+        found = []
+        for part in PART.finditer(text):
+            first, last = part.span()
+            own = []
+            for start, end in self._stretches(text, upto, first, last):
+                start, end = first if start - first < EDGE else start, last if last - end < EDGE else end
+                if end - start >= SHORTEST and self.is_secret(text[start:end]):
+                    own.append((start, end))
+            if not own and last - first >= SHORTEST and self.is_secret(text[first:last]):
+                own = [(first, last)]
+            found += own
+        return found or ([(0, len(text))] if self.is_secret(text) else [])
+
+    @staticmethod
+    def _stretches(text: str, upto: list[float], first: int, last: int) -> Iterator[tuple[int, int]]:
+        """Runs of whole pieces that are likelier random than ordinary, given the sums of the ratio up to each character."""
+        start = end = -1
+        for piece in PIECE.finditer(text, first, last):
+            a, b = piece.span()
+            plain = PLAIN.fullmatch(text, a, b)
+            if start >= 0 and (plain or upto[b - 1] < upto[end - 1] - ORDINARY or upto[b - 1] <= upto[start]):
+                yield start, end
+                start = -1
+            if start < 0:
+                if not plain and upto[b - 1] > upto[a]:
+                    start, end = a, b
+            elif upto[b - 1] > upto[end - 1]:
+                end = b
+        if start >= 0:
+            yield start, end
+
 
 def labelled_strings(docs: DataFrame, *, documents: int = 3000, strings: int = 20000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Strings of a sample of documents: ``string`` and ``random``, true for values that a pattern marks as secret.
@@ -156,7 +203,7 @@ def train(samples: DataFrame) -> RandomnessModel:
 def _scanned(text: str, model: RandomnessModel | None) -> list[Span]:
     spans = rule_spans(text)
     if model:
-        spans = sorted([*spans, *((a, 3, b) for a, b in strings_beside(text, spans) if model.is_secret(text[a:b]))])
+        spans = sorted([*spans, *((a + x, 3, a + y) for a, b in strings_beside(text, spans) for x, y in model.secrets(text[a:b]))])
     return spans
 
 
