@@ -4,7 +4,7 @@ A vector's direction is turned by a pseudo-random rotation (random signs and a
 fast Hadamard transform, three times) and hashed to the closest of the signed
 axes. Near vectors mostly share an axis in one of several such tables. A search
 also probes the next closest axes. All candidates met are ranked by their true
-distance.
+distance. A query that meets too few of them is compared with all vectors.
 
 Equal vectors are searched once. Of those only the smallest ids can be among the
 nearest, so that a vector which a third of all rows hold stays one small row.
@@ -152,6 +152,29 @@ def _ranked(buckets: DataFrame, keep: int) -> DataFrame:
     return map_groups(buckets, None, ["bucket"], run, "query long, first long, score double")
 
 
+def _blocks(known: DataFrame, queries: DataFrame) -> DataFrame:
+    """Groups of bounded size in which each query meets every vector once, as ``_ranked`` takes them."""
+    blocks, teams = (rows.count() // BUCKET_ROWS + 1 for rows in (known, queries))
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        own = F.pmod(F.xxhash64("first"), F.lit(teams if asks else blocks))
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((blocks if asks else teams) - 1).cast("long")))
+        placed = rows.select("first", "vector", own.alias("own"), other.alias("other"))
+        block, team = ("other", "own") if asks else ("own", "other")
+        return placed.select((F.col(block) * teams + F.col(team)).alias("bucket"), F.lit(asks).alias("asks"), "first", "vector")
+
+    return dealt(known, False).unionByName(dealt(queries, True))
+
+
+def _closest(ranked: DataFrame, known: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest rows of each query (``query``, ``score``, ``other``), from the nearest vectors of its buckets."""
+    best = Window.partitionBy("query").orderBy("score", "first")
+    found = ranked.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep)
+    found = found.join(known.select("first", F.explode("ids").alias("other")), "first").select("query", "score", "other")
+    best = Window.partitionBy("query").orderBy("score", "other")
+    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= keep).drop("place")
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -167,7 +190,8 @@ def nearest(
     Returns ``query_id``, ``rank`` from 1, the id and ``score``, the Euclidean
     distance in double precision; of equal distances the smaller id comes first.
     The search is approximate: more ``tables`` and ``probes`` find more of the
-    true neighbours and cost more. Vectors that are NULL, zero, of another length
+    true neighbours and cost more. There are always ``neighbours`` rows for a query,
+    or all others if the table has fewer. Vectors that are NULL, zero, of another length
     than most, or hold NULL or non-finite components take no part, nor do rows
     without an id. Ids are whole numbers; other columns are left out.
     """
@@ -184,11 +208,14 @@ def nearest(
     buckets = _hashed(known, tables, 1, splits, teams, False).unionByName(_hashed(queries, tables, probes, splits, teams, True))
 
     # One neighbour more than asked for, as a query finds itself.
-    best = Window.partitionBy("query").orderBy("score", "first")
-    found = _ranked(buckets, neighbours + 1).distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
-    found = found.join(known.select("first", F.explode("ids").alias("other")), "first").select("query", "score", "other")
-    best = Window.partitionBy("query").orderBy("score", "other")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
+    keep = neighbours + 1
+    found = stored(_closest(_ranked(buckets, keep), known, keep), "neighbours")
+    enough = min(keep, known.agg(F.sum(F.size("ids"))).first()[0] or 0)
+    short = found.groupBy("query").count().where(F.col("count") < enough).select(F.col("query").alias("first"))
+    lacking = stored(known.join(short, "first", "left_semi"), "lacking-queries")
+    if not lacking.isEmpty():
+        whole = _closest(_ranked(_blocks(known, lacking), keep), known, keep)
+        found = found.join(lacking.select(F.col("first").alias("query")), "query", "left_anti").unionByName(whole)
     own = Window.partitionBy("id").orderBy("score", "other")
     return (
         asked.join(found, "query").where("id != other").withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= neighbours)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickflow.llm import near_copies, substrings
+from clickflow.llm import near_copies, neighbours, substrings
 from clickflow.llm.components import connected_components
 from clickflow.llm.neighbours import nearest
 
@@ -135,3 +135,18 @@ def test_neighbours_match_brute_force(spark):
     assert set(found.query_id) == set(range(0, 400, 20))
     assert hits / total >= 0.95
     assert nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_query_gets_its_neighbours_in_small_tables_and_beside_clusters(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 50)  # so that all vectors are several blocks
+    draw = np.random.default_rng(5)
+    cluster = draw.normal(size=64) + draw.normal(size=(300, 64)) / 1000
+    for data in (draw.normal(size=(9, 64)), np.vstack([draw.normal(size=(60, 64)), cluster])):
+        vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+        found = nearest(vectors, F.col("vec_id") < 60, tables=2, probes=2).toPandas().sort_values(["query_id", "rank"])
+        for query in range(min(len(data), 60)):
+            own = found[found.query_id == query]
+            assert own["rank"].tolist() == list(range(1, min(10, len(data) - 1) + 1))
+            if len(data) == 9:
+                apart = np.sqrt(((data - data[query]) ** 2).sum(axis=1))
+                assert own.vec_id.tolist() == np.argsort(apart)[1:].tolist()
