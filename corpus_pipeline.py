@@ -26,12 +26,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: four fifths of their five-word shingles in common.
 
-    Rows that repeat an id and its text count once. Documents without an id all stay.
+    Rows that repeat an id and its text count once; different texts are different
+    documents, even under one id. Of documents without an id only exact copies go.
     """
-    groups = near_copies.near_copy_groups(docs, shingle_words=5, percent=80)
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return named.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    rows = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    # Numbered by id, so that the earliest document of a group is the one that stays.
+    rows = stored(rows.orderBy("doc_id", "_text").withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    named, nameless = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
+    groups = near_copies.near_copy_groups(named, shingle_words=5, percent=80, id_col="_row")
+    unlike = named.join(groups.where(~F.col("kept")).select("_row"), "_row", "left_anti")
+    return unlike.select(*docs.columns).unionByName(nameless.join(named.select("_text"), "_text", "left_anti").select(*docs.columns))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

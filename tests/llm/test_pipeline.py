@@ -66,3 +66,12 @@ def test_no_documents(spark):
     empty = new_work_dir(spark, "test_no_corpus")
     spark.createDataFrame([], COLUMNS).write.parquet(f"{empty}/documents.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_a_copy_takes_no_other_text_of_its_id_along(spark, folder):
+    """The texts are made up for this test."""
+    one, two, three = (" ".join(f"{c}{k}" for k in range(50)) for c in "abc")
+    rows = [(1, one), (2, one), (2, two), (3, two), (None, one), (None, three), (None, three)]
+    docs = spark.createDataFrame([(i, text, "en", "web", 0) for i, text in rows], COLUMNS)
+    found = corpus_pipeline.without_near_copies(spark, docs, folder).collect()
+    assert {(r["doc_id"], r["text"]) for r in found} == {(1, one), (2, two), (None, three)} and len(found) == 3
