@@ -46,8 +46,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, those of small sources up to one and a half times."""
-    return mixing.mix_sources(docs, max_passes=1.5).select(*docs.columns)
+    """All documents in mixed order, those of small sources up to one and a half times."""
+    return mixing.mix_sources(docs, max_passes=1.5).orderBy("mix_order").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

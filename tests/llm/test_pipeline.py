@@ -75,3 +75,11 @@ def test_a_copy_takes_no_other_text_of_its_id_along(spark, folder):
     docs = spark.createDataFrame([(i, text, "en", "web", 0) for i, text in rows], COLUMNS)
     found = corpus_pipeline.without_near_copies(spark, docs, folder).collect()
     assert {(r["doc_id"], r["text"]) for r in found} == {(1, one), (2, two), (None, three)} and len(found) == 3
+
+
+def test_mixed_documents_come_in_mixed_order(spark, folder):
+    rows = [(k, f"text {k}", "en", "web" if k < 800 else "rare", 0) for k in range(1000)]
+    found = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, COLUMNS), folder).collect()
+    assert len(found) > 1000 and all(a["doc_id"] != b["doc_id"] for a, b in zip(found, found[1:]))
+    for k in range(0, 1000, 250):
+        assert 30 < sum(r["source"] == "rare" for r in found[k : k + 250]) < 120
