@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import (
+    alignment,
     bpe,
     language,
     mixing,
@@ -19,6 +20,7 @@ from clickflow.llm import (
     quality,
     secret_scan,
     sharding,
+    simhash,
     substrings,
     token_counts,
 )
@@ -107,3 +109,16 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector of ``embeddings``."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match up in every document, with a digest of their groups."""
+    found = alignment.align_tokenizers(read_table(spark, folder, "documents"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document, in hexadecimal digits, and its group of documents within four bits."""
+    found = simhash.similar_documents(read_table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
