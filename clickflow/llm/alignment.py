@@ -15,7 +15,9 @@ different pairs are counted, and only their totals come back to it.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -24,16 +26,20 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.bpe import BytePairCodec, read_spec
+from clickflow.llm.bpe import MAX_KNOWN, BytePairCodec, read_spec
 from clickflow.llm.storing import stored
 from clickflow.llm.texts import group_starts, ranges, slices, with_utf8
 
+#: How pieces show a space.
+SPACE = "▁"
+SPACED_WORD = re.compile(" +[^ ]*")
+
 
 def piece_bytes(piece: str) -> bytes:
     """The bytes that a piece stands for: U+2581 is a space, and ``<0xHH>`` one byte."""
     if len(piece) == 6 and piece.startswith("<0x") and piece.endswith(">"):
         return bytes.fromhex(piece[3:5])
-    return piece.replace("▁", " ").encode()
+    return piece.replace(SPACE, " ").encode()
 
 
 def _common(a: np.ndarray, b: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -73,7 +79,41 @@ def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         cuts = _nearest_cuts(a, b, low, high)
         some = cuts >= 0
         found.append(cuts[some])
-        low, high = np.r_[low[some], cuts[some] + 1], np.r_[cuts[some], high[some]]
+        # Halves stay in order, so that bisecting moves steadily through the ends. An interval without a cut leaves two empty ones.
+        halves = [low, np.where(some, cuts + 1, high)], [np.where(some, cuts, low), high]
+        low, high = (np.stack(side, axis=1).ravel() for side in halves)
+
+
+class PieceCodec:
+    """A sentencepiece model that remembers how it encodes words.
+
+    A word is taken with the spaces before it. Unless a piece has a space behind
+    another character, no merge joins two words, so each is encoded once.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.pieces = [piece_bytes(name) for name in names]
+        self.words_apart = not any(SPACE in name.lstrip(SPACE) for name in names)
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; one whose bytes the pieces don't keep gets no ids."""
+        # The model puts a space before a text itself. A last space alone can't be given to it without a word.
+        given = [w[1:] if w != " " else "a " for w in words]
+        for word, ids in zip(words, self.model.encode(given, num_threads=1)):
+            ids = ids[-1:] if word == " " else ids
+            fits = b"".join(map(self.pieces.__getitem__, ids)) == word.encode()
+            self.known[word] = np.array(ids, "<u4").tobytes() if fits else b""
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts that start with a space, as little-endian unsigned 32-bit integers."""
+        if len(self.known) > MAX_KNOWN or not self.words_apart:
+            self.known.clear()
+        cut = [SPACED_WORD.findall(t) if self.words_apart else [t] for t in texts]
+        self._learn([w for w in set().union(*cut) if w not in self.known])
+        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
 class Aligner:
@@ -82,21 +122,19 @@ class Aligner:
     def __init__(self, spec: str, model: bytes) -> None:
         self.first = BytePairCodec(spec)
         self.first.special = {}  # their names in a text are plain text
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.pieces = [piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.lengths = [np.array([len(p) for p in pieces]) for pieces in (self.first.pieces, self.pieces)]
+        self.second = PieceCodec(model)
+        self.lengths = [np.array([len(p) for p in own.pieces]) for own in (self.first, self.second)]
         # Each id as text, with what follows it within a group and at the end of its part.
-        self.printed = [b"%d%c" % (i, c) for size, ends in ((len(self.first.pieces), b",|"), (len(self.pieces), b",;")) for i in range(size) for c in ends]
+        sizes = zip(map(len, self.lengths), (b",|", b",;"))
+        self.printed = [b"%d%c" % (i, c) for size, ends in sizes for i in range(size) for c in ends]
 
     def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text by both tokenizers; none if the second doesn't keep all bytes, as the first always does."""
         spaced = [" " + t.decode() for t in texts]
-        first = [np.frombuffer(ids, "<u4").astype(np.int64) for ids in self.first.encode(spaced)]
-        second, none = [], np.zeros(0, np.int64)
-        for k, (text, ids) in enumerate(zip(texts, self.second.encode([s[1:] for s in spaced], num_threads=1))):
-            fits = text and b"".join(map(self.pieces.__getitem__, ids)) == b" " + text
-            second.append(np.array(ids, np.int64) if fits else none)
-            first[k] = first[k] if fits else none
+        first, second = ([np.frombuffer(ids, "<u4").astype(np.int64) for ids in own.encode(spaced)] for own in (self.first, self.second))
+        for k, (text, ids) in enumerate(zip(texts, second)):
+            if not text or self.lengths[1][ids].sum() <= len(text):
+                first[k] = second[k] = np.zeros(0, np.int64)
         return first, second
 
     def align(self, texts: list[bytes], digest: bool) -> tuple[dict[str, list], dict[str, np.ndarray]]:
@@ -138,6 +176,12 @@ class Aligner:
         return texts_of, {"pairs": pairs[new[:-1]], "holders": np.diff(new), "texts": held_by, "times": times}
 
 
+@lru_cache(maxsize=1)
+def aligner(spec: str, model: bytes) -> Aligner:
+    """The aligner of two tokenizer files' contents, built once per worker."""
+    return Aligner(spec, model)
+
+
 def _blocks(docs: DataFrame, tokenizer: str | None, model: str | None, digest: bool, id_col: str, text_col: str) -> DataFrame:
     """Blocks of aligned texts with their linked pairs."""
     context = docs.sparkSession.sparkContext
@@ -147,7 +191,7 @@ def _blocks(docs: DataFrame, tokenizer: str | None, model: str | None, digest: b
     names = ["n_a", "n_b", "n_groups", "n_links", "groups"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = Aligner(*files.value)
+        tool = aligner(*files.value)
         for batch in slices(batches):
             counts, links = tool.align([t or b"" for t in batch["utf8"].to_pylist()], digest)
             own = pa.StructArray.from_arrays([batch[id_col], *(pa.array(counts[n]) for n in names)], names=["id", *names])
@@ -159,6 +203,8 @@ def _blocks(docs: DataFrame, tokenizer: str | None, model: str | None, digest: b
                 "texts": pa.array([links["texts"].astype("<u4").tobytes()]),
                 "times": pa.array([links["times"].astype("<u4").tobytes()]),
             })
+        for own in (tool.first, tool.second):
+            own.known.clear()  # the worker lives on after the task
 
     kind = source.schema[id_col].dataType.simpleString()
     return source.mapInArrow(
