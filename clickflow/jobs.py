@@ -451,6 +451,16 @@ def read_as_of_time(spark: SparkSession, data_dir: str, ts: dt.datetime = AS_OF_
     return _corrected(spark, data_dir).read_at(ts)
 
 
+def changes_between_versions(spark: SparkSession, data_dir: str, after: int = 0, upto: int | None = None) -> DataFrame:
+    """Rows that the correction batches inserted or updated between two versions, old and new values side by side."""
+    from clickflow.plans import corrections
+    from clickflow.sources.tables import read_updates
+
+    root = new_work_dir(spark, "corrected_by_user_time")
+    table = corrections.corrected_by_user_time(spark, _events(spark, data_dir), read_updates(spark, data_dir), root)
+    return corrections.changes_between(table, after, upto)
+
+
 def version_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickflow.plans import corrections
 

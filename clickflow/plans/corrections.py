@@ -78,6 +78,31 @@ def corrected_table(
     return table
 
 
+def corrected_by_user_time(spark: SparkSession, events: DataFrame, updates: DataFrame, root: str) -> VersionedTable:
+    """The versioned click log with every batch merged on user and second instead.
+
+    Each batch is first reduced to one row per user and second, so none is rejected.
+    """
+    table = VersionedTable(spark, root, EVENT_COLUMNS)
+    if not path_exists(spark, f"{root}/log"):
+        table.create(events, INITIAL_LOAD_TIME)
+    columns = [*EVENT_COLUMNS, "batch_id", "batch_time"]
+    table.apply_batches(latest_per_key(updates, ["batch_id", *USER_TIME_KEYS], "batch_id", columns), USER_TIME_KEYS)
+    return table
+
+
+def changes_between(table: VersionedTable, after: int = 0, upto: int | None = None) -> DataFrame:
+    """Rows inserted or updated since version ``after`` up to ``upto`` (``None``: the latest).
+
+    One row per changed row, repeats included: ``change``, the user and time, which
+    a merge on them never alters, and old and new values side by side. Inserted
+    rows have no old values. A row inserted and then updated in between is an insert.
+    """
+    changed = table.changes(after, table.current_version() if upto is None else upto)
+    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in EVENT_COLUMNS if c not in USER_TIME_KEYS for side in ("old", "new")]
+    return changed.select("change", *[f"new.{c}" for c in USER_TIME_KEYS], *sides)
+
+
 def load_history(table: VersionedTable) -> DataFrame:
     """One row per version: time, operation and row metrics."""
     return table.log().select(

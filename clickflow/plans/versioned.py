@@ -6,13 +6,15 @@ The table lives in one folder and keeps history as plain data:
                   version), partitioned by event date;
 * ``rows/_cv=<v>/``    rows added by version ``v``: replacements of updated
                        rows and inserted rows;
-* ``closed/_cv=<v>/``  identities of the rows version ``v`` replaced;
+* ``closed/_cv=<v>/``  the rows version ``v`` replaced, as they were;
 * ``log/``        one row per version: time, operation, row metrics, batch;
 * ``rejected/``   one row per rejected batch, with the reason;
 * ``retention/``  one row per retention run: the new oldest readable version.
 
 Every stored row carries its identity ``(_v, _rid)``: the version that added
-it and a number unique within that version. Reading version ``v`` is the base
+it and a number unique within that version. A replacement also carries the
+identity of the row first inserted in its place, ``(_first_v, _first_rid)``, so
+what became of a row between two versions is known from the changes alone. Reading version ``v`` is the base
 plus the rows added after it up to ``v``, minus the rows closed by then: a
 union and one anti join against the closed identities, which are as few as
 the updated rows.
@@ -31,7 +33,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,9 +42,13 @@ from clickflow.session import delete_path, in_utc, path_exists
 
 _V = "_v"
 _RID = "_rid"
+_FIRST_V = "_first_v"
+_FIRST_RID = "_first_rid"
+_IDENTITY = [_V, _RID, _FIRST_V, _FIRST_RID]
 _DATE = "_date"
 _CV = "_cv"
 _CHANGE = "_change"
+_ALIKE = "_alike"
 
 LOG_SCHEMA = T.StructType(
     [
@@ -145,14 +151,9 @@ class VersionedTable:
         """Stored schema of ``rows`` or ``closed``, so an emptied folder still reads."""
         base = self._base(self.oldest_readable()).schema
         fields = {f.name: f for f in base.fields}
-        if kind == "rows":
-            names = [*self.columns, _V, _RID]
-            extra = [T.StructField(_CHANGE, T.StringType())]
-        else:
-            names = [_V, _RID]
-            extra = []
+        extra = [T.StructField(_CHANGE, T.StringType())] if kind == "rows" else []
         return T.StructType(
-            [fields[n] for n in names] + extra + [fields[_DATE], T.StructField(_CV, T.IntegerType())]
+            [fields[n] for n in [*self.columns, *_IDENTITY]] + extra + [fields[_DATE], T.StructField(_CV, T.IntegerType())]
         )
 
     def _read_kind(self, kind: str) -> DataFrame | None:
@@ -179,11 +180,11 @@ class VersionedTable:
 
     def _with_identity(self, v: int) -> DataFrame:
         h = self.oldest_readable()
-        rows = self._base(h).select(*self.columns, _V, _RID, _DATE)
+        rows = self._base(h).select(*self.columns, *_IDENTITY, _DATE)
         added = self._changes("rows", h, v)
         closed = self._changes("closed", h, v)
         if added is not None:
-            rows = rows.unionByName(added.select(*self.columns, _V, _RID, _DATE))
+            rows = rows.unionByName(added.select(*self.columns, *_IDENTITY, _DATE))
         if closed is not None:
             rows = rows.join(closed.select(_V, _RID), on=[_V, _RID], how="left_anti")
         return rows
@@ -232,6 +233,26 @@ class VersionedTable:
     def read_current(self) -> DataFrame:
         return self.read_version(self.current_version())
 
+    def changes(self, after: int, upto: int) -> DataFrame:
+        """Rows of version ``upto`` that version ``after`` doesn't have, with the rows whose place they took.
+
+        ``change`` is ``insert`` or ``update``. ``old`` and ``new`` hold the table's columns;
+        ``old`` is NULL for inserts. Only what changed in between is read, not the table.
+        """
+        for v in (after, upto):
+            self._check_readable(v)
+        if after >= upto:
+            raise ValueError(f"version {after} isn't older than version {upto}")
+        first = [_FIRST_V, _FIRST_RID]
+        added, closed = self._changes("rows", after, upto), self._changes("closed", after, upto)
+        there = added.join(closed.select(_V, _RID), [_V, _RID], "left_anti")
+        # Rows of the older version that were replaced since then; later replacements of theirs left no other row.
+        replaced = closed.where(F.col(_V) <= after)
+        new = there.select(*first, F.struct(*self.columns).alias("new"))
+        old = replaced.select(*first, F.struct(*self.columns).alias("old"))
+        change = F.when(F.col(_FIRST_V) > after, "insert").otherwise("update")
+        return new.join(old, first, "left").select(change.alias("change"), "old", "new")
+
     # ---------------------------------------------------------- writes
 
     def create(self, rows: DataFrame, at: dt.datetime) -> None:
@@ -241,6 +262,7 @@ class VersionedTable:
         stored = rows.select(*self.columns).withColumns(
             {_V: F.lit(0).cast("long"), _RID: F.monotonically_increasing_id(), _DATE: F.to_date("event_time")}
         )
+        stored = stored.withColumns({_FIRST_V: F.col(_V), _FIRST_RID: F.col(_RID)})
         self._write(stored, f"{self.root}/base_0", _DATE)
         total = self._base(0).count()
         self._append_meta("log", LOG_SCHEMA, (0, in_utc(at), "WRITE", None, total, 0, total))
@@ -264,12 +286,17 @@ class VersionedTable:
         touched = current.where(F.col(_DATE).isin(dates)) if dates else current.limit(0)
 
         # The table is read once; conflicts, updates and inserts all come from the stored matches.
+        # Rows are counted as they are written.
         staging = f"{self.root}/staging/v={v}"
-        self._write(matched_rows(touched, src, keys), f"{staging}/matched")
+        alike = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        found, written = Observation(), Observation()
+        matched = matched_rows(touched, src.withColumn(_ALIKE, alike), keys).observe(
+            found, F.count(F.lit(1)).alias("updated"), F.count_if(F.col(f"s_{_ALIKE}") > 1).alias("conflicting")
+        )
+        self._write(matched, f"{staging}/matched")
         matched = self.spark.read.parquet(f"{staging}/matched")
-        repeated = matched.groupBy(f"t_{_V}", f"t_{_RID}", *[f"s_{k}" for k in keys]).count().where("count > 1")
-        conflicts = repeated.select(*[f"s_{k}" for k in keys]).distinct().count()
-        if conflicts:
+        if found.get.get("conflicting"):
+            conflicts = matched.where(F.col(f"s_{_ALIKE}") > 1).select(*[f"s_{k}" for k in keys]).distinct().count()
             self._append_meta(
                 "rejected",
                 REJECTED_SCHEMA,
@@ -277,30 +304,23 @@ class VersionedTable:
             )
             raise BatchRejectedError(f"batch {batch_id} rejected: {conflicts} keys match a target row more than once")
 
-        closed = matched.select(
-            F.col(f"t_{_V}").alias(_V), F.col(f"t_{_RID}").alias(_RID), F.col(f"t_{_DATE}").alias(_DATE)
-        )
+        closed = matched.select(*[F.col(f"t_{c}").alias(c) for c in [*self.columns, *_IDENTITY, _DATE]])
         self._write(closed, f"{self.root}/closed/{_CV}={v}")
 
-        replacements = matched.select(*[F.col(f"s_{c}").alias(c) for c in self.columns]).withColumn(
-            _CHANGE, F.lit("update")
+        first = [_FIRST_V, _FIRST_RID]
+        replacements = matched.select(
+            *[F.col(f"s_{c}").alias(c) for c in self.columns], *[F.col(f"t_{c}").alias(c) for c in first], F.lit("update").alias(_CHANGE)
         )
         hit_keys = matched.select(*[F.col(f"s_{k}").alias(k) for k in keys])
         inserted = unmatched_source(src, hit_keys, keys).withColumn(_CHANGE, F.lit("insert"))
-        added = replacements.unionByName(inserted).withColumns(
+        added = replacements.unionByName(inserted, allowMissingColumns=True).withColumns(
             {_V: F.lit(v).cast("long"), _RID: F.monotonically_increasing_id(), _DATE: F.to_date("event_time")}
         )
+        added = added.withColumns({_FIRST_V: F.coalesce(_FIRST_V, _V), _FIRST_RID: F.coalesce(_FIRST_RID, _RID)})
+        added = added.observe(written, F.count_if(F.col(_CHANGE) == "insert").alias("inserted"))
         self._write(added, f"{self.root}/rows/{_CV}={v}")
 
-        counts = (
-            self.spark.read.parquet(f"{self.root}/rows/{_CV}={v}")
-            .agg(
-                F.count_if(F.col(_CHANGE) == "insert").alias("ins"),
-                F.count_if(F.col(_CHANGE) == "update").alias("upd"),
-            )
-            .collect()[0]
-        )
-        ins, upd = int(counts["ins"]), int(counts["upd"])
+        ins, upd = written.get.get("inserted") or 0, found.get.get("updated") or 0
         self._append_meta("log", LOG_SCHEMA, (v, in_utc(at), "MERGE", batch_id, ins, upd, prev_total + ins))
         return v
 

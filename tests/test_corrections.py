@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow import jobs
 from clickflow.plans import corrections
@@ -140,6 +141,51 @@ def test_history_versions_and_retention(spark, scale):
     assert not oracle.diff(oracle.rows_of_spark(table.read_current()), _rows(tables[-1]))
 
 
+def _changes_by_hand(scale: str, after: int, upto: int) -> list[tuple]:
+    """Merges every batch on user and second into a list of rows that remember their values at version ``after``."""
+    keys = ["user_id", "event_time"]
+    names = [c for c in EVENT_COLUMNS if c not in keys]
+    rows = [[None, r, r] for r in _frame(scale, "shop_events")[EVENT_COLUMNS].astype(object).to_dict("records")]
+    updates = _frame(scale, "event_updates").sort_values(EVENT_COLUMNS, na_position="first")
+    for version, batch in enumerate(sorted(updates["batch_id"].unique()), 1):
+        if version > upto:
+            break
+        source = updates[updates["batch_id"] == batch].groupby(keys, dropna=False, sort=False).head(1)[EVENT_COLUMNS].astype(object)
+        source = {tuple(None if pd.isna(r[k]) else r[k] for k in keys): r for r in source.to_dict("records")}
+        used = set()
+        for row in rows:
+            key = tuple(row[2][k] for k in keys)
+            if not pd.isna(key[0]) and key in source:
+                used.add(key)
+                row[2] = source[key]
+                row[0] = row[0] or ("update" if version > after else None)
+        rows += [["insert" if version > after else None, {}, r] for k, r in source.items() if k not in used]
+        if version == after:
+            rows = [[None, r, r] for _, _, r in rows]
+    value = lambda v: oracle._norm_value(None if v is None or pd.isna(v) else v)
+    return [
+        (change, *[value(new[k]) for k in keys], *[value(side.get(c)) for c in names for side in (old, new)]) for change, old, new in rows if change
+    ]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_changes_between_versions_match_brute_force(spark, scale):
+    folder = oracle.data_dir(scale)
+    table = corrections.corrected_by_user_time(spark, read_events(spark, folder), read_updates(spark, folder), new_work_dir(spark, "test_changes"))
+    last = table.current_version()
+    for after, upto in ((0, last), (2, 4), (last - 1, last)):
+        got = corrections.changes_between(table, after, upto)
+        assert not oracle.diff(oracle.rows_of_spark(got), _changes_by_hand(scale, after, upto))
+    # Old values taken out of the older version and new ones added give the newer one.
+    changed = corrections.changes_between(table, 1, last)
+    sides = [changed.select(*[c if c in corrections.USER_TIME_KEYS else F.col(f"{s}_{c}").alias(c) for c in EVENT_COLUMNS], "change") for s in ("old", "new")]
+    kept = table.read_version(1).exceptAll(sides[0].where("change = 'update'").drop("change"))
+    assert not oracle.diff(oracle.rows_of_spark(kept.unionAll(sides[1].drop("change"))), oracle.rows_of_spark(table.read_current()))
+    for after, upto in ((0, last + 1), (-1, 1)):
+        with pytest.raises(VersionNotReadableError):
+            corrections.changes_between(table, after, upto)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_incremental_daily_gold_equals_full_recompute(spark, scale):
     scale_dir = oracle.data_dir(scale)
