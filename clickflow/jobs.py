@@ -127,6 +127,44 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_daily_users(_events(spark, data_dir))
 
 
+# ------------------------------------------------------------ stored daily summaries and totals
+
+# Days at the end of the log that are added to the users' totals one by one.
+SINGLE_DAYS = 2
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users of the 7 and 30 days up to every date, from one stored sketch a day."""
+    from clickflow.plans import daily_summaries
+
+    path = f"{new_work_dir(spark, 'user_days')}/users"
+    daily_summaries.add_user_days(_events(spark, data_dir), path)
+    return daily_summaries.rolling_users(daily_summaries.read_user_days(spark, path))
+
+
+def frequent_products_by_range(
+    spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Products with half a percent of all events between two dates, from stored daily summaries."""
+    from clickflow.plans import daily_summaries
+
+    path = f"{new_work_dir(spark, 'product_days')}/products"
+    daily_summaries.add_product_days(_events(spark, data_dir), path)
+    return daily_summaries.frequent_products(daily_summaries.read_product_days(spark, path), first, last)
+
+
+def user_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's totals after each active day: the log's last days are added one at a time, those before at once."""
+    from clickflow.plans import user_totals
+
+    events, path = _events(spark, data_dir), new_work_dir(spark, "user_totals")
+    newest = events.agg(F.max("event_time")).select(utc_date("max(event_time)")).first()[0]
+    for back in range(SINGLE_DAYS, -1, -1) if newest else ():
+        following = dt.datetime.combine(newest - dt.timedelta(days=back - 1), dt.time(), dt.timezone.utc)
+        user_totals.add_days(events.where(F.col("event_time") < F.lit(following)), path)
+    return user_totals.read_days(spark, path)
+
+
 # ------------------------------------------------------------ gold metrics
 
 def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +179,11 @@ def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/gold_category_metrics")
 
 
+def category_path_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, purchases and revenue at every level of the category tree."""
+    return metrics.category_levels(_events(spark, data_dir))
+
+
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "daily_metrics")
     metrics.daily_metrics(_events(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/gold_daily_metrics")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import exact_sum, is_valid_event, percent_rate, product_name, utc_date
+from clickflow.functions.columns import MONEY, exact_sum, is_valid_event, percent_rate, product_name, utc_date
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -62,6 +62,25 @@ def product_name_metrics(events: DataFrame) -> DataFrame:
     )
 
 
+def category_levels(events: DataFrame) -> DataFrame:
+    """Views, purchases and revenue at every level of the category tree, over valid events.
+
+    ``category_path`` holds the first ``level`` parts of the dot-separated category;
+    empty parts count. Level 0 is the whole shop. Events without a category count
+    there and in a row of level 1 without a path. Events are summed per category
+    first, so only those few sums are repeated for each level.
+    """
+    sums = [count_type("view").alias("views"), count_type("purchase").alias("purchases")]
+    revenue = F.sum(F.when(F.col("event_type") == "purchase", F.col("price")).cast(MONEY)).alias("revenue")
+    own = valid_events(events).groupBy("category_code").agg(*sums, revenue)
+    depth = F.when(F.col("category_code").isNull(), 1).otherwise(F.size(F.split("category_code", r"\.")))
+    levels = own.withColumn("level", F.explode(F.sequence(F.lit(0), depth)))
+    path = F.when(F.col("level") > 0, F.expr("substring_index(category_code, '.', level)"))
+    return levels.groupBy("level", path.alias("category_path")).agg(
+        F.sum("views").alias("views"), F.sum("purchases").alias("purchases"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue")
+    )
+
+
 def daily_metrics(events: DataFrame) -> DataFrame:
     """Per UTC date with at least one valid event."""
     return (
@@ -147,3 +166,17 @@ FROM (
   FROM shop_events WHERE {_SQL_VALID} GROUP BY brand
 )
 """
+
+# Counts and revenue of every prefix of the category path, the empty one included.
+CATEGORY_PATH_REVENUE_SQL = f"""
+SELECT level, category_path, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(COALESCE(SUM(CAST(price AS DECIMAL(18,2))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE) AS revenue
+FROM (
+  SELECT event_type, price, CAST(level AS INTEGER) AS level,
+         CASE WHEN level > 0 AND category_code IS NOT NULL
+              THEN array_to_string(string_split(category_code, '.')[1:level], '.') END AS category_path
+  FROM (SELECT *, unnest(range(0, COALESCE(len(string_split(category_code, '.')), 1) + 1)) AS level
+        FROM shop_events WHERE {_SQL_VALID})
+) GROUP BY level, category_path
+"""
