@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from clickflow.functions.columns import percent_rate, utc_date
 from clickflow.operators import dedup, joins, metrics, profiles, reports, stats, windows
 from clickflow.plans import layers
-from clickflow.session import new_work_dir, use_utc
-from clickflow.sources.tables import read_events, read_landing
+from clickflow.session import new_work_dir, path_bytes, use_utc
+from clickflow.sources.tables import read_events, read_landing, table_path
 
 # Load time stamped on job C's bronze when a job does not pass its own.
 DEFAULT_LOAD_TIME = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
@@ -301,8 +301,7 @@ def run_layer_job(
     ``source`` names the click-log table in ``data_dir`` that bronze reads.
     """
     use_utc(spark)
-    events = read_events(spark, data_dir, source) if layer == "bronze" else None
-    result = layers.run_product_layer(spark, layer, events, new_work_dir(spark, "layer_job"), load_time)
+    result = layers.run_product_layer(spark, layer, lambda: read_events(spark, data_dir, source), new_work_dir(spark, "layer_job"), load_time)
     return layers.layer_report(spark, result, run_date)
 
 
@@ -543,6 +542,14 @@ def top_product_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.top_product_metrics_view(spark, _events(spark, data_dir), new_work_dir(spark, "views"))
 
 
+def brand_revenue_in_month(spark: SparkSession, data_dir: str, month: str = "2024-11") -> DataFrame:
+    """Brands of one month by revenue, as readers get them from a published table function."""
+    from clickflow.plans import publish
+
+    publish.brand_revenue_function(spark, _events(spark, data_dir), new_work_dir(spark, "views"))
+    return spark.sql("SELECT * FROM brand_revenue_in(:month)", args={"month": month})
+
+
 def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickflow.plans import publish
 
@@ -565,8 +572,9 @@ def event_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Table names of the clustered copies.
 STORED_EVENTS_TABLE = "stored_events"
-# The log covers two months and is stored in about one file a day.
+# The log covers two months and is stored in a file a day, or in more if those would be large.
 DAYS_OF_LOG = 61
+LARGEST_STORED_FILE = 128 * 1024 * 1024
 PARTITIONED_SILVER_TABLE = "silver_events_part"
 # The user the lookup job counts when the caller gives none (the busiest account).
 LOOKUP_USER = 512475301
@@ -578,7 +586,8 @@ def zorder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickflow.sources.storage import save_table
 
     root = new_work_dir(spark, "zorder")
-    daily = _events(spark, data_dir).repartitionByRange(DAYS_OF_LOG, "event_time", "user_id", "product_id")
+    files = max(DAYS_OF_LOG, path_bytes(spark, table_path(data_dir, "shop_events")) // LARGEST_STORED_FILE)
+    daily = _events(spark, data_dir).repartitionByRange(files, "event_time", "user_id", "product_id")
     save_table(daily, STORED_EVENTS_TABLE, f"{root}/stored", mode="overwrite")
     clustered.zorder_compact(spark, STORED_EVENTS_TABLE, ["event_type", "user_id"], f"{root}/zordered")
     return spark.table(STORED_EVENTS_TABLE)
@@ -589,8 +598,9 @@ def partitioned_clustered_copy(spark: SparkSession, data_dir: str, name: str = P
     from clickflow.plans import clustered
 
     root = new_work_dir(spark, "silver_part")
-    clustered.partitioned_clustered_copy(spark, product_silver_of(spark, data_dir), name, f"{root}/created", f"{root}/clustered")
-    return spark.table(name)
+    silver = product_silver_of(spark, data_dir)
+    clustered.partitioned_clustered_copy(spark, silver, name, f"{root}/created", f"{root}/clustered")
+    return spark.table(name).select(*silver.columns)  # the stored table has its partition column last
 
 
 def clustered_user_lookup(spark: SparkSession, data_dir: str, user_id: int = LOOKUP_USER) -> DataFrame:
@@ -632,6 +642,13 @@ def brand_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.compare_models(brand_train_test_split(spark, data_dir), new_work_dir(spark, "brand_models"))
 
 
+def brand_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread over five folds of how well each model predicts a brand's purchases."""
+    from clickflow.plans import models
+
+    return models.cross_validate(brand_model_features(spark, data_dir), new_work_dir(spark, "brand_folds"))
+
+
 def saved_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear brand model, reload it from storage and score every brand."""
     from clickflow.plans import models
@@ -685,7 +702,6 @@ def _stream_root(spark: SparkSession, label: str) -> str:
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines ingested as a stream into typed bronze (bad lines to quarantine); bronze rows."""
-    from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
 
     use_utc(spark)
@@ -698,7 +714,6 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file its lines, headers, rejected, repeated and late lines, counted as the lines stream in."""
-    from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
 
     use_utc(spark)
@@ -708,7 +723,6 @@ def stream_landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
 
     use_utc(spark)
@@ -718,7 +732,6 @@ def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_dedup_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
 
     use_utc(spark)
@@ -728,7 +741,6 @@ def stream_session_dedup_silver(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
 
     use_utc(spark)
@@ -739,7 +751,6 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log after the correction batches streamed in and merged, each once, in order."""
-    from clickflow.sources.tables import table_path
     from clickflow.streaming import jobs as streams
 
     root = _stream_root(spark, "stream_upserts")

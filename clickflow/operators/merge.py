@@ -11,10 +11,10 @@ MATCHED THEN INSERT *``:
 * one target row matching two source rows is an error;
 * source columns the target lacks are not stored.
 
-The source of an upsert is a correction batch, much smaller than the target.
-The target is read once: an upsert is one full outer join, and a merge into a
-versioned table stores the matching pairs and finds unmatched source rows
-against those.
+The source of an upsert is a correction batch, mostly much smaller than the
+target. If its measured size allows, every task gets a copy of it and the target
+isn't shuffled; else an upsert is one full outer join. A merge into a versioned
+table stores the matching pairs and finds unmatched source rows against those.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 _MATCHED = "_matched"
 
+#: A source of up to this many bytes is sent to every task of the target.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 class MultipleMatchError(ValueError):
     """A target row matched more than one source row."""
@@ -79,7 +82,7 @@ def unmatched_source(source: DataFrame, matched_keys: DataFrame, keys: list[str]
     return source.join(matched_keys.select(*keys).distinct(), on=keys, how="left_anti").select(*source.columns)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The target after merging ``source`` into it on ``keys``.
 
     ``source`` must not have two rows for a key that matches a target row; use
@@ -89,7 +92,19 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     cols = target.columns
     there = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in cols if c not in keys])
     new = source.select(*cols).withColumn(_MATCHED, F.lit(True))
+    small = held_bytes(source) <= broadcast_bytes
     # NULL keys match nothing, so such rows of either side stay as they are.
-    return there.join(new, on=keys, how="full").select(
+    joined = there.join(F.broadcast(new), on=keys, how="left") if small else there.join(new, on=keys, how="full")
+    merged = joined.select(
         *[F.col(c) if c in keys else F.when(F.col(_MATCHED), F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in cols]
     )
+    if not small:
+        return merged
+    hit = target.select(*keys).join(F.broadcast(source.select(*keys)), on=keys, how="left_semi")
+    return merged.unionByName(unmatched_source(source.select(*cols), hit, keys))
+
+
+def held_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take: their text, and sixteen bytes a column."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(F.sum(sum(texts, F.lit(16 * len(rows.columns)).cast("long")))).first()[0] or 0

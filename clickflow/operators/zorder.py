@@ -89,9 +89,9 @@ def with_zvalue(df: DataFrame, columns: list[str], bits: int = DEFAULT_BITS, rel
     return ranked.withColumn("_z", z).drop(*keys, *buckets)
 
 
-def file_count(total_bytes: int, target_file_bytes: int, most: int) -> int:
-    """Files to write for ``total_bytes`` of data at about ``target_file_bytes`` each, no more than ``most``."""
-    return max(1, min(most, math.ceil(total_bytes / max(1, target_file_bytes))))
+def file_count(total_bytes: int, target_file_bytes: int) -> int:
+    """Files to write for ``total_bytes`` of data at about ``target_file_bytes`` each."""
+    return max(1, math.ceil(total_bytes / target_file_bytes))
 
 
 def zorder(

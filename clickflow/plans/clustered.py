@@ -9,6 +9,8 @@
   product.
 * :func:`user_event_count` counts one user's rows; the equality filter reaches
   the Parquet scan, so files whose user range cannot hold the user are skipped.
+  Bloom filters on the clustered columns also skip those whose range could hold
+  the user but which don't.
 """
 
 from __future__ import annotations
@@ -40,9 +42,14 @@ def repoint(spark: SparkSession, name: str, path: str, partition_by: list[str] |
 
 
 def _files_to_write(spark: SparkSession, name: str, target_file_bytes: int) -> int:
-    """Files of the target size, or of a sixteenth of the table if that is less, but never more than it has."""
+    """Files of the target size; a table of few such files gets up to sixteen smaller ones, but no more than it has."""
     size = path_bytes(spark, table_location(spark, name))
-    return file_count(size, min(target_file_bytes, -(-size // LARGEST_SHARE)), len(spark.table(name).inputFiles()))
+    return max(file_count(size, target_file_bytes), min(LARGEST_SHARE, len(spark.table(name).inputFiles())), 1)
+
+
+def bloom_filters(columns: list[str]) -> dict[str, str]:
+    """Options of a Parquet write that store which values of ``columns`` each row group has."""
+    return {"parquet.bloom.filter.adaptive.enabled": "true"} | {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
 
 
 def zorder_compact(
@@ -55,7 +62,7 @@ def zorder_compact(
     """Rewrite table ``name`` Z-ordered on ``columns`` into ``new_path``; return the file count."""
     table = spark.table(name)
     n = _files_to_write(spark, name, target_file_bytes)
-    zorder(table, columns, n).write.mode("errorifexists").parquet(new_path)
+    zorder(table, columns, n).write.mode("errorifexists").options(**bloom_filters(columns)).parquet(new_path)
     repoint(spark, name, new_path)
     return n
 
@@ -80,7 +87,7 @@ def partitioned_clustered_copy(
     table = spark.table(name)
     n = _files_to_write(spark, name, target_file_bytes)
     laid_out = zorder(table, list(columns), n, partition_by=[partition_column])
-    laid_out.write.mode("errorifexists").partitionBy(partition_column).parquet(clustered_path)
+    laid_out.write.mode("errorifexists").options(**bloom_filters(list(columns))).partitionBy(partition_column).parquet(clustered_path)
     repoint(spark, name, clustered_path, partition_by=[partition_column])
 
 

@@ -13,6 +13,7 @@ own table, so any layer can be rerun on its own and reruns are idempotent
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,13 +136,13 @@ LAYERS = ("bronze", "silver", "gold")
 def run_product_layer(
     spark: SparkSession,
     layer: str,
-    source: DataFrame | None,
+    source: Callable[[], DataFrame],
     root: str,
     load_time: dt.datetime | None = None,
 ) -> LayerResult:
     """Run one layer of job C, reading the stored table of the layer before it.
 
-    Raises ``LayerError`` naming the layer when the name is unknown or the
+    ``source`` opens the click log, which only bronze reads. Raises ``LayerError`` naming the layer when the name is unknown or the
     input table is missing; nothing is written then.
     """
     if layer not in LAYERS:
@@ -154,9 +155,7 @@ def run_product_layer(
         return spark.table(table)
 
     if layer == "bronze":
-        if source is None:
-            raise LayerError("layer 'bronze' failed: no source given")
-        _run(layer, lambda: save_table(stamp(source, load_time), BRONZE_TABLE, paths[BRONZE_TABLE]))
+        _run(layer, lambda: save_table(stamp(source(), load_time), BRONZE_TABLE, paths[BRONZE_TABLE]))
         return LayerResult(layer, BRONZE_TABLE, paths[BRONZE_TABLE])
     if layer == "silver":
         bronze = previous(BRONZE_TABLE)
@@ -183,7 +182,7 @@ def product_revenue_layers(
     """Run job C's three layers in turn under ``root``; return gold."""
     result = None
     for layer in LAYERS:
-        result = run_product_layer(spark, layer, events, root, load_time)
+        result = run_product_layer(spark, layer, lambda: events, root, load_time)
     return spark.read.parquet(result.path)
 
 

@@ -30,6 +30,11 @@ SEED = 42
 TEST_SHARE = 0.2
 # Hash prefixes below this value (0x3333 of 0xffff, a fifth) go to the test set.
 TEST_HASH_LIMIT = 0x3333
+# Folds of cross-validation, a fifth of the hash range each.
+FOLDS = 5
+MODEL_TYPES = ("linear", "decision_tree", "random_forest")
+# Partitions that brands are fitted in.
+FIT_PARTITIONS = 8
 
 RUN_SCHEMA = "run_name string, model_type string, test_size double, r2_score double, model_path string, recorded_at timestamp"
 
@@ -53,12 +58,16 @@ def brand_features(silver: DataFrame, source: DataFrame | None = None) -> DataFr
     )
 
 
-def split_label(key: Column | str = "brand", seed: int = SEED) -> Column:
-    """'test' or 'train' from the MD5 of ``'<seed>:<key>'``: the same on every run and partitioning."""
+def _hash_prefix(key: Column | str, seed: int) -> Column:
+    """A number up to 0xffff from the MD5 of ``'<seed>:<key>'``: the same on every run and partitioning."""
     k = F.col(key) if isinstance(key, str) else key
     text = F.concat(F.lit(f"{seed}:"), F.coalesce(k.cast("string"), F.lit("<null>")))
-    prefix = F.conv(F.substring(F.md5(text), 1, 4), 16, 10).cast("int")
-    return F.when(prefix < F.lit(TEST_HASH_LIMIT), F.lit("test")).otherwise(F.lit("train"))
+    return F.conv(F.substring(F.md5(text), 1, 4), 16, 10).cast("int")
+
+
+def split_label(key: Column | str = "brand", seed: int = SEED) -> Column:
+    """'test' for about a fifth of the keys, chosen by their hash, else 'train'."""
+    return F.when(_hash_prefix(key, seed) < F.lit(TEST_HASH_LIMIT), F.lit("test")).otherwise(F.lit("train"))
 
 
 def train_test_split(features: DataFrame, seed: int = SEED) -> DataFrame:
@@ -167,7 +176,7 @@ def linear_regression(split: DataFrame, root: str) -> DataFrame:
     )
 
 
-def compare_models(split: DataFrame, root: str, model_types=("linear", "decision_tree", "random_forest")) -> DataFrame:
+def compare_models(split: DataFrame, root: str, model_types=MODEL_TYPES) -> DataFrame:
     """One run row per model type, all on the same split."""
     split = store_split(split, root)
     rows = [(f"{m}_model", m, TEST_SHARE, fit(split, m, root)[2]) for m in model_types]
@@ -176,6 +185,38 @@ def compare_models(split: DataFrame, root: str, model_types=("linear", "decision
     )
 
 
+def fold_number(key: Column | str = "brand", seed: int = SEED) -> Column:
+    """Fold 0 to 4 of a key by its hash; fold 0 is the test set of :func:`split_label`."""
+    return F.least(F.floor(_hash_prefix(key, seed) / TEST_HASH_LIMIT), F.lit(FOLDS - 1)).cast("int")
+
+
+def cross_validate(features: DataFrame, root: str, model_types=MODEL_TYPES) -> DataFrame:
+    """Mean and spread of each model's test R-squared over five folds.
+
+    Each model is fitted once a fold, on the brands of the other folds, and scored
+    on the fold's own. Every score is recorded under ``root``. Folds without a
+    score (fewer than two brands, or equal purchases) are left out of the mean.
+    """
+    spark = features.sparkSession
+    path = f"{root}/folds"
+    features.withColumn("fold", fold_number()).write.mode("overwrite").parquet(path)
+    # Forests draw their samples partition by partition, so brands always lie in the same order there.
+    brands = spark.read.parquet(path).repartition(FIT_PARTITIONS, "brand").sortWithinPartitions("brand")
+    scores = []
+    for fold in range(FOLDS):
+        train, test = brands.where(F.col("fold") != fold), brands.where(F.col("fold") == fold)
+        for model_type in model_types:
+            if model_type == "linear":
+                check_fit_input(train)
+            model = _estimator(model_type).fit(_vectors(train))
+            scores.append((model_type, fold, r2_score(model.transform(_vectors(test)))))
+    recorded = f"{root}/fold_scores"
+    spark.createDataFrame(scores, "model_type string, fold int, r2_score double").coalesce(1).write.mode("overwrite").parquet(recorded)
+    return spark.read.parquet(recorded).groupBy("model_type").agg(
+        F.count("r2_score").cast("int").alias("folds"), F.avg("r2_score").alias("mean_r2"), F.stddev_samp("r2_score").alias("sd_r2")
+    )
+
+
 def score_with_saved(features: DataFrame, model_path: str) -> DataFrame:
     """Reload the saved linear model and predict purchases for every feature row."""
     model = LinearRegressionModel.load(model_path)

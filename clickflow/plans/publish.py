@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.columns import is_valid_event, utc_date
 from clickflow.operators import metrics
+from clickflow.operators.profiles import MONTHLY_BRAND_REVENUE_SQL, monthly_brand_revenue, with_month
 from clickflow.schema import EVENT_COLUMNS
 from clickflow.session import sql_string
 from clickflow.sources.storage import create_table_as, save_table, table_exists, write_path
@@ -77,6 +78,26 @@ def top_product_metrics_view(spark: SparkSession, events: DataFrame, root: str,
     return spark.table("gold.top_products")
 
 
+def brand_revenue_function(spark: SparkSession, events: DataFrame, root: str, name: str = "brand_revenue_in") -> None:
+    """Write gold.monthly_brands and publish table function ``name`` over it.
+
+    ``SELECT * FROM brand_revenue_in('2024-11')`` gives readers the brands of one
+    month with revenue and rank, and no other column. Spark calls table functions
+    by plain name, so it lies in the current schema.
+    """
+    ensure_schema(spark, "gold", root)
+    monthly = monthly_brand_revenue(with_month(metrics.valid_events(events)))
+    replace_table(spark, monthly, "gold.monthly_brands", f"{root}/gold/monthly_brands")
+    spark.sql(
+        f"""
+        CREATE OR REPLACE FUNCTION {name}(wanted STRING COMMENT 'month as yyyy-MM')
+        RETURNS TABLE (brand STRING, revenue DOUBLE, place INT)
+        RETURN SELECT brand, revenue, rank() OVER (PARTITION BY month ORDER BY revenue DESC)
+               FROM gold.monthly_brands WHERE month = wanted
+        """
+    )
+
+
 def _describe(name: str, spark: SparkSession) -> list[tuple[str, str]]:
     cols = [(r["col_name"], r["data_type"]) for r in spark.sql(f"DESCRIBE TABLE {name}").collect()]
     log.info("view %s columns: %s", name, cols)
@@ -179,6 +200,12 @@ SELECT product_id, brand, revenue, conversion_rate FROM ({metrics.PRODUCT_METRIC
 WHERE revenue > 0 ORDER BY revenue DESC, product_id, brand NULLS FIRST LIMIT 100
 """
 
+# Brands of November with their revenue and rank.
+BRAND_REVENUE_IN_MONTH_SQL = f"""
+SELECT brand, revenue, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS place
+FROM ({MONTHLY_BRAND_REVENUE_SQL}) WHERE month = '2024-11'
+"""
+
 # Valid events with their UTC date and month.
 MONTHLY_SILVER_TABLES_SQL = f"""
 SELECT strftime(CAST(timezone('UTC', event_time) AS DATE), '%Y-%m') AS month,

@@ -36,6 +36,37 @@ def test_zorder_keeps_rows_and_skips_files(spark, medium_dir):
     assert hits <= files // 2
 
 
+def test_file_count_follows_the_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "LARGEST_STORED_FILE", 1000)
+    monkeypatch.setattr(clustered.zorder_compact, "__defaults__", (2000,))
+    table = jobs.zorder_compaction(spark, small_dir)
+    assert len(table.inputFiles()) > 61
+    assert table.count() == read_events(spark, small_dir).count()
+
+
+def _rows_scanned(spark, df) -> int:
+    """Rows that the scan of ``df`` gives to the filter above it."""
+    df.collect()
+    leaf = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return leaf.metrics().get("numOutputRows").get().value()
+
+
+def test_absent_users_are_skipped_within_their_range(spark):
+    """Only even users are stored, in no order, so ranges alone can't tell that an odd one is missing."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        users = spark.range(0, 600_000, 2, 1).select(F.xxhash64("id").alias("h"), F.col("id").alias("user_id")).orderBy("h").coalesce(1)
+        scanned = {}
+        for kind, options in (("plain", {}), ("bloom", clustered.bloom_filters(["user_id"]))):
+            path = new_work_dir(spark, "test_bloom")
+            users.write.options(**options).parquet(path)
+            scanned[kind] = [_rows_scanned(spark, spark.read.parquet(path).where(F.col("user_id") == user)) for user in (300_000, 300_001)]
+        assert scanned["plain"][1] > 0 and scanned["bloom"][0] > 0
+        assert scanned["bloom"][1] == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_zvalue_uses_both_columns(spark):
     rows = [(t, u) for t in ("a", "b", "c", "d") for u in range(64)] + [(None, None), ("a", None)]
     df = spark.createDataFrame(rows, "t string, u long")
@@ -55,7 +86,12 @@ def test_partitioned_copy_is_created_once_and_clustered(spark, small_dir):
     spark.sql(f"DROP TABLE IF EXISTS {jobs.PARTITIONED_SILVER_TABLE}")
     first = jobs.partitioned_clustered_copy(spark, small_dir)
     silver = jobs.product_silver_of(spark, small_dir)
-    assert _multiset(first) == _multiset(silver.select(*first.columns))
+    assert first.columns == silver.columns
+    assert _multiset(first) == _multiset(silver)
+    # Within views, the largest partition, a user's rows lie in few files.
+    user = silver.where("event_type = 'view' AND user_id IS NOT NULL").groupBy("user_id").count().orderBy("count", "user_id").first()["user_id"]
+    hits, files = files_touched(first.where("event_type = 'view'"), "user_id", user)
+    assert files > 1 and hits <= (files + 1) // 2
     parts = {f.split("event_type=")[1].split("/")[0] for f in spark.table(jobs.PARTITIONED_SILVER_TABLE).inputFiles()}
     assert parts == {r["event_type"] for r in silver.select("event_type").distinct().collect()}
     # A second run finds the table and keeps its rows, even given other data.

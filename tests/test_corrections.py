@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow import jobs
+from clickflow.operators import merge
 from clickflow.plans import corrections
 from clickflow.plans.versioned import VersionNotReadableError
 from clickflow.schema import EVENT_COLUMNS
@@ -229,3 +230,13 @@ def test_upsert_by_user_time_matches_brute_force(spark, scale):
     got = jobs.upsert_by_user_time(spark, oracle.data_dir(scale))
     assert got.columns == EVENT_COLUMNS
     assert not oracle.diff(oracle.rows_of_spark(got), _rows(want))
+
+
+def test_small_upserts_dont_move_the_target(spark, odd_dir):
+    events, updates = read_events(spark, odd_dir), read_updates(spark, odd_dir)
+    source = corrections.corrections_per_user_time(updates)
+    small = merge.upsert(events, source, corrections.USER_TIME_KEYS)
+    large = merge.upsert(events, source, corrections.USER_TIME_KEYS, broadcast_bytes=-1)
+    assert not oracle.diff(oracle.rows_of_spark(small), oracle.rows_of_spark(large))
+    plans = [df._jdf.queryExecution().executedPlan().toString().split("== Initial")[0] for df in (small, large)]
+    assert "BroadcastHashJoin" in plans[0] and "FullOuter" not in plans[0] and "FullOuter" in plans[1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ def test_one_layer_at_a_time(spark, small_dir):
     for layer in ("silver", "gold", "Bronze"):
         with pytest.raises(LayerError, match=layer):
             jobs.run_layer_job(spark, small_dir, layer)
+    with pytest.raises(LayerError, match="bronze"):
+        jobs.run_layer_job(spark, small_dir, "bronze", source="no_such_table")
+    assert not spark.catalog.tableExists("bronze_events")
     names = {"bronze": "bronze_events", "silver": "silver_events", "gold": "gold_product_revenue"}
     for layer, table in names.items():
         for _ in range(2):  # a rerun gives the same
@@ -35,7 +39,12 @@ def test_one_layer_at_a_time(spark, small_dir):
 
 
 def test_published_tables_are_listed(spark, small_dir):
-    assert jobs.publish_layer_tables(spark, small_dir).count() > 0
+    events = read_events(spark, small_dir)
+    valid = events.where(is_valid_event())
+    groups = {"product_metrics": ["product_id", "brand"], "category_metrics": ["category_code"], "daily_metrics": [F.to_date("event_time")]}
+    want = {("bronze", "events", events.count()), ("silver", "events_clean", valid.count())}
+    want |= {("gold", table, valid.select(*keys).distinct().count()) for table, keys in groups.items()}
+    assert {tuple(r) for r in jobs.publish_layer_tables(spark, small_dir).collect()} == want
 
 
 def test_funnel_counts_users(spark, small_dir):
@@ -65,13 +74,22 @@ def test_salted_joins_match_plain_ones(spark, small_dir, how):
 
 def test_sketches_are_close_to_exact_counts(spark, medium_dir):
     events = read_events(spark, medium_dir)
-    daily = jobs.approx_daily_users(spark, medium_dir)
-    day, users = daily.columns[:2]
-    exact = {r[0]: r[1] for r in events.where(is_valid_event()).groupBy(F.to_date("event_time")).agg(F.count_distinct("user_id")).collect()}
-    for r in daily.select(day, users).collect():
-        assert r[1] == pytest.approx(exact[r[0]], rel=0.15, abs=3)
-    assert jobs.approx_funnel_users(spark, medium_dir).count() > 0
-    assert jobs.approx_price_quantiles(spark, medium_dir).count() > 0
+    exact = events.groupBy(F.to_date("event_time")).agg(F.count_distinct("user_id"), F.count("*")).collect()
+    found = {r["event_date"]: (r["users"], r["events"]) for r in jobs.approx_daily_users(spark, medium_dir).collect()}
+    assert found.keys() == {r[0] for r in exact}
+    for date, users, rows in exact:
+        assert found[date][0] == pytest.approx(users, rel=0.05) and found[date][1] == rows
+    users = {r[0]: r[1] for r in events.groupBy("event_type").agg(F.count_distinct("user_id")).collect()}
+    funnel = {r["step"]: r["users"] for r in jobs.approx_funnel_users(spark, medium_dir).collect()}
+    assert funnel == pytest.approx(users, rel=0.05)
+
+
+def test_quantiles_are_close_in_rank(spark, medium_dir):
+    prices = sorted(r[0] for r in read_events(spark, medium_dir).where(is_valid_event()).select("price").collect())
+    found = {r["p"]: r["price"] for r in jobs.approx_price_quantiles(spark, medium_dir).collect()}
+    assert sorted(found) == [0.25, 0.5, 0.75, 0.9, 0.99]
+    for p, price in found.items():
+        assert bisect_left(prices, price) / len(prices) - 0.001 <= p <= bisect_right(prices, price) / len(prices) + 0.001
 
 
 SCRIPT = """

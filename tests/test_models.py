@@ -56,6 +56,28 @@ def test_split_is_a_fifth_and_stable(spark, split):
     assert sorted(repartitioned.collect(), key=repr) == sorted(split.collect(), key=repr)
 
 
+def test_cross_validation_scores_every_fold(spark, split):
+    features = split.drop("split")
+    root = new_work_dir(spark, "test_folds")
+    got = {r["model_type"]: r for r in models.cross_validate(features, root, ("linear", "decision_tree")).collect()}
+    folds = {k: _arrays(features.where(models.fold_number() == k)) for k in range(5)}
+    assert sum(len(y) for _, y in folds.values()) == features.count()
+    assert folds[0][1].sum() == _arrays(split.where("split = 'test'"))[1].sum()
+    scores = []
+    for k, (x, y) in folds.items():
+        beta, *_ = np.linalg.lstsq(*(np.concatenate([folds[j][side] for j in folds if j != k]) for side in (0, 1)), rcond=None)
+        scores.append(1 - ((y - x @ beta) ** 2).sum() / ((y - y.mean()) ** 2).sum())
+    assert (got["linear"]["folds"], got["linear"]["mean_r2"], got["linear"]["sd_r2"]) == pytest.approx((5, np.mean(scores), np.std(scores, ddof=1)), rel=1e-6)
+    recorded = spark.read.parquet(f"{root}/fold_scores").where("model_type = 'linear'").orderBy("fold").collect()
+    assert [r["r2_score"] for r in recorded] == pytest.approx(scores, rel=1e-6)
+
+
+def test_cross_validation_ignores_the_order_of_rows(spark, split):
+    features = split.drop("split")
+    runs = [models.cross_validate(f, new_work_dir(spark, "test_folds"), ("random_forest",)).first() for f in (features, features.repartition(3).orderBy("views"))]
+    assert runs[0]["folds"] == 5 and runs[0][2:] == pytest.approx(runs[1][2:], rel=1e-9)
+
+
 def test_fit_refuses_too_few_rows_and_collinear_features(spark):
     few = spark.createDataFrame([("a", 1, 2, 1, "train"), ("b", 2, 3, 1, "train")], "brand string, views long, cart_adds long, purchases long, split string")
     with pytest.raises(models.ModelInputError):
