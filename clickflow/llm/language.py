@@ -50,12 +50,20 @@ class ContextTrees:
     bits: np.ndarray  # (contexts x symbols, languages)
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Bits that each text (not empty) takes in each language."""
+        """Bits that each text (not empty) takes in each language; a long text's pieces are added up."""
+        padded = [BEFORE + t for t in texts]
+        if max(map(len, padded)) <= 2 * SCORED_BYTES:
+            return self._bits(padded)
+        pieces = ([self._bits([t[k : k + SCORED_BYTES + 3]])[0] for k in range(0, len(t) - 3, SCORED_BYTES)] for t in padded)
+        return np.array([np.sum(own, axis=0) for own in pieces])
+
+    def _bits(self, padded: list[bytes]) -> np.ndarray:
+        """Bits of each text but for its first three bytes, which are only context."""
         size = int(self.symbols.max()) + 1
-        joined = self.symbols[FOLDED[np.frombuffer(b"".join(BEFORE + t for t in texts), np.uint8)]]
+        joined = self.symbols[FOLDED[np.frombuffer(b"".join(padded), np.uint8)]]
         row = self.contexts[(joined[:-3] * size + joined[1:-2]) * size + joined[2:-1]]
         cost = self.bits[row * size + joined[3:]]
-        ends = np.cumsum([len(t) + 3 for t in texts]) - 3
+        ends = np.cumsum([len(t) for t in padded]) - 3
         starts = np.r_[0, ends[:-1] + 3]
         bounds = np.c_[starts, ends].ravel()
         return np.add.reduceat(np.vstack([cost, np.zeros((1, cost.shape[1]), cost.dtype)]), bounds, axis=0, dtype=np.float64)[::2]

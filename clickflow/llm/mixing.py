@@ -13,12 +13,19 @@ of all its documents; the last one ends where the budget does.
 
 from __future__ import annotations
 
+import base64
 import math
+import os
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.bpe import SPLIT
 from clickflow.llm.storing import stored
+from clickflow.llm.texts import batch_fewer_rows
 
 
 def tempered(tokens: dict[str, int], exponent: float) -> dict[str, float]:
@@ -61,22 +68,41 @@ def fitting_exponent(tokens: dict[str, int], *, max_passes: float = 2.0, target_
     return high
 
 
-def _last_draws(rows: DataFrame, rest: dict[str, int]) -> dict[str, int]:
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content, built once per worker."""
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=known, special_tokens={})
+
+
+def token_count(text: Column, ranks: str | None = None) -> Column:
+    """Number of tokens of a text (NULL: none) by a byte-level BPE rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        content = SparkSession.getActiveSession().sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = _encoding(content.value).encode_ordinary
+        return pa.array([len(encode(t.as_py() or "")) for t in texts], pa.int64())
+
+    return count(text)
+
+
+def _last_draws(drawn: DataFrame, rest: dict[str, int]) -> dict[str, int]:
     """For each source that begins a pass it doesn't finish, the last draw that its budget reaches.
 
     Sums by block find the block in which the budget ends; only that one is put in order.
     """
-    left = F.create_map(*[F.lit(x) for s, n in rest.items() for x in (s, n)])[F.col("_source")]
-    drawn = rows.select("_source", "_tokens", "_draw", F.shiftright("_draw", 53).alias("_block"), left.alias("_left")).where("_left > 0")
-    drawn = stored(drawn, "mixing-draws")
-    upto = Window.partitionBy("_source").orderBy("_block")
-    blocks = drawn.groupBy("_source", "_block").agg(F.sum("_tokens").alias("_own"))
-    blocks = blocks.withColumn("_before", F.sum("_own").over(upto) - F.col("_own"))
-    upto = Window.partitionBy("_source", "_block").orderBy("_draw").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.create_map(*[F.lit(x) for s, n in rest.items() for x in (s, n)])[F.col("source")]
+    drawn = drawn.select("source", "tokens", "draw", F.shiftright("draw", 53).alias("block"), left.alias("left")).where("left > 0")
+    upto = Window.partitionBy("source").orderBy("block")
+    blocks = drawn.groupBy("source", "block").agg(F.sum("tokens").alias("own"))
+    blocks = blocks.withColumn("before", F.sum("own").over(upto) - F.col("own"))
+    upto = Window.partitionBy("source", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     ends = (
-        drawn.join(blocks, ["_source", "_block"]).where("_before < _left AND _left <= _before + _own")
-        .withColumn("_before", F.col("_before") + F.coalesce(F.sum("_tokens").over(upto), F.lit(0)))
-        .where("_before < _left").groupBy("_source").agg(F.max("_draw"))
+        drawn.join(blocks, ["source", "block"]).where("before < left AND left <= before + own")
+        .withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(upto), F.lit(0)))
+        .where("before < left").groupBy("source").agg(F.max("draw"))
     )
     return {r[0]: r[1] for r in ends.collect()}
 
@@ -95,20 +121,23 @@ def mix_sources(
     """All documents, repeated so that their sources meet the weights.
 
     Adds ``mix_pass``, from 0, and ``mix_order``, from 0 to 1, by which the rows
-    sort into the mixed sequence. All other columns and every row stay. ``tokens``
-    counts a document's tokens, by default a quarter of its text's bytes; every
-    document counts one at least. Rows without a source form a source of their
-    own, repeated rows count each, and an empty table gives an empty one. With
-    ``target_entropy``, ``max_passes`` is not looked at. The driver holds one
-    number for each source, not for each document.
+    sort into the mixed sequence; documents that have such a column are refused.
+    All other columns and every row stay. ``tokens`` says how many tokens a document
+    has, by default :func:`token_count` of its text; every document counts one at
+    least. Rows without a source form a source of their own, repeated rows count
+    each, and an empty table gives an empty one. With ``target_entropy``,
+    ``max_passes`` is not looked at. The driver holds one number for each source,
+    not for each document.
     """
-    size = tokens if tokens is not None else F.octet_length(F.col(text_col)) / 4
-    rows = docs.select(
-        "*",
-        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
-        F.greatest(F.coalesce(size, F.lit(1)).cast("long"), F.lit(1)).alias("_tokens"),
-    )
-    counts = {r[0]: r[1] for r in rows.groupBy("_source").agg(F.sum("_tokens")).collect()}
+    if clash := {"mix_pass", "mix_order"}.intersection(docs.columns):
+        raise ValueError(f"the documents already have a column {', '.join(sorted(clash))}")
+    batch_fewer_rows(docs)
+    source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("source")
+    digest = F.xxhash64(id_col, text_col).alias("digest")
+    size = tokens if tokens is not None else token_count(F.col(text_col).cast("string"))
+    sizes = docs.select(source, digest, F.greatest(F.coalesce(size, F.lit(1)).cast("long"), F.lit(1)).alias("tokens"))
+    sizes = stored(sizes, "document-sizes")
+    counts = {r[0]: r[1] for r in sizes.groupBy("source").agg(F.sum("tokens")).collect()}
     if not counts:
         return docs.withColumns({"mix_pass": F.lit(0), "mix_order": F.lit(0.0)})
     weights = tempered(counts, fitting_exponent(counts, max_passes=max_passes, target_entropy=target_entropy))
@@ -117,14 +146,14 @@ def mix_sources(
 
     def drawn(number: Column) -> Column:
         """A document's place in one pass over its source."""
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), number, F.col(id_col), F.col(text_col)), 1)
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), number, F.col("digest")), 1)
 
-    whole = F.create_map(*[F.lit(x) for s, n in full.items() for x in (s, n)])[F.col("_source")]
-    last = _last_draws(rows.withColumn("_draw", drawn(whole)), {s: int(counts[s] * max(0.0, repeats[s] - full[s])) for s in counts})
-    reached = F.create_map(*[F.lit(x) for s in counts for x in (s, last.get(s, -1))])[F.col("_source")]
+    whole = F.create_map(*[F.lit(x) for s, n in full.items() for x in (s, n)])[F.col("source")]
+    last = _last_draws(sizes.withColumn("draw", drawn(whole)), {s: int(counts[s] * max(0.0, repeats[s] - full[s])) for s in counts})
+    reached = F.create_map(*[F.lit(x) for s in counts for x in (s, last.get(s, -1))])[F.col("source")]
     count = whole + (drawn(whole) <= reached).cast("int")
-    rate = F.create_map(*[F.lit(x) for s, r in repeats.items() for x in (s, r)])[F.col("_source")]
-    mixed = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), count - 1)))
+    rate = F.create_map(*[F.lit(x) for s, r in repeats.items() for x in (s, r)])[F.col("source")]
+    mixed = docs.select(F.struct("*").alias("doc"), source, digest).withColumn("mix_pass", F.explode(F.sequence(F.lit(0), count - 1)))
     place = (F.col("mix_pass") + drawn(F.col("mix_pass")) / float(2**63)) / rate
     # The document in which a budget ends may begin just beyond it.
-    return mixed.withColumn("mix_order", F.least(place, F.lit(1.0))).drop("_source", "_tokens")
+    return mixed.select("doc.*", "mix_pass", F.least(place, F.lit(1.0)).alias("mix_order"))

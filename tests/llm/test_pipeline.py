@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from clickflow.llm.storing import stored
 from clickflow.session import new_work_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -83,3 +84,25 @@ def test_mixed_documents_come_in_mixed_order(spark, folder):
     assert len(found) > 1000 and all(a["doc_id"] != b["doc_id"] for a, b in zip(found, found[1:]))
     for k in range(0, 1000, 250):
         assert 30 < sum(r["source"] == "rare" for r in found[k : k + 250]) < 120
+
+
+def test_without_labels_no_text_is_lost_and_given_labels_stay(spark, folder):
+    rows = made_up_documents()
+    bare = spark.createDataFrame([(r[0], r[1], None, *r[3:]) for r in rows], COLUMNS)
+    kept = corpus_pipeline.known_language(spark, bare, folder).collect()
+    assert len(kept) == len(rows) - 3 and not any(r["lang"] for r in kept)
+    odd = [(i, text, "xx" if i == 7 else lang, *rest) for i, text, lang, *rest in rows]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(odd, COLUMNS), folder).collect()
+    assert [r["lang"] for r in kept if r["doc_id"] == 7] == ["xx"] and all(r["lang"] for r in kept)
+
+
+def test_columns_with_the_stages_own_names_keep_their_values(spark, folder):
+    names = ["lang_pred", "score", "doc", "rest", "row", "digest", "_source", "mix_pass", "mix_order", "tokens", "utf8", "id"]
+    docs = spark.createDataFrame(made_up_documents(), COLUMNS).selectExpr("*", *[f"concat('{n} ', doc_id) AS {n}" for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, folder)
+        assert docs.columns == columns, name
+        docs = stored(docs, "test-stage")
+    rows = docs.where("doc_id IS NOT NULL").collect()
+    assert len(rows) > 50 and all(r[n] == f"{n} {r['doc_id']}" for r in rows for n in names)
