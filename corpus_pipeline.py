@@ -15,12 +15,17 @@ from clickflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in one of the languages that the labelled documents teach, with the language found."""
+    """Documents with letters; those without a language get the likeliest of those that the labelled documents teach.
+
+    If no document has a language, none is given.
+    """
     trees = language.learn_languages(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rest = F.struct(*[c for c in docs.columns if c != "text"])
     found = language.identify_language(docs.select("text", rest.alias("doc")), trees, id_col="doc", keep_text=True)
-    found = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select("doc.*", "lang_pred", "text").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    own = {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred")}
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*[own.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +34,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     Rows that repeat an id and its text count once; different texts are different
     documents, even under one id. Of documents without an id only exact copies go.
     """
-    rows = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    rows = docs.select("doc_id", "text", rest.alias("rest"), F.xxhash64("text").alias("digest")).dropDuplicates(["doc_id", "digest"])
     # Numbered by id, so that the earliest document of a group is the one that stays.
-    rows = stored(rows.orderBy("doc_id", "_text").withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = stored(rows.orderBy("doc_id", "digest").withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     named, nameless = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
-    groups = near_copies.near_copy_groups(named, shingle_words=5, percent=80, id_col="_row")
-    unlike = named.join(groups.where(~F.col("kept")).select("_row"), "_row", "left_anti")
-    return unlike.select(*docs.columns).unionByName(nameless.join(named.select("_text"), "_text", "left_anti").select(*docs.columns))
+    groups = near_copies.near_copy_groups(named, shingle_words=5, percent=80, id_col="row")
+    unlike = named.join(groups.where(~F.col("kept")).select("row"), "row", "left_anti")
+    kept = unlike.unionByName(nameless.join(named.select("digest"), "digest", "left_anti"))
+    return kept.select(*[(F.col(c) if c in ("doc_id", "text") else F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +54,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents in mixed order, those of small sources up to one and a half times."""
-    return mixing.mix_sources(docs, max_passes=1.5).orderBy("mix_order").select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    mixed = mixing.mix_sources(docs.select("text", "doc_id", "source", rest.alias("rest")), max_passes=1.5).orderBy("mix_order")
+    return mixed.select(*[(F.col(c) if c == "text" else F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
