@@ -97,6 +97,8 @@ class VersionedTable:
         self.columns = list(columns)
         # Folders this handle wrote; retention deletes superseded folders only from this set.
         self._made: set[str] = set()
+        # A base never changes once written, so its files are listed once.
+        self._bases: dict[int, DataFrame] = {}
 
     # ---------------------------------------------------------- metadata
 
@@ -145,7 +147,9 @@ class VersionedTable:
     # ---------------------------------------------------------- reads
 
     def _base(self, h: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/base_{h}")
+        if h not in self._bases:
+            self._bases[h] = self.spark.read.parquet(f"{self.root}/base_{h}")
+        return self._bases[h]
 
     def _kind_schema(self, kind: str) -> T.StructType:
         """Stored schema of ``rows`` or ``closed``, so an emptied folder still reads."""
@@ -294,7 +298,7 @@ class VersionedTable:
             found, F.count(F.lit(1)).alias("updated"), F.count_if(F.col(f"s_{_ALIKE}") > 1).alias("conflicting")
         )
         self._write(matched, f"{staging}/matched")
-        matched = self.spark.read.parquet(f"{staging}/matched")
+        matched = self.spark.read.schema(matched.schema).parquet(f"{staging}/matched")
         if found.get.get("conflicting"):
             conflicts = matched.where(F.col(f"s_{_ALIKE}") > 1).select(*[f"s_{k}" for k in keys]).distinct().count()
             self._append_meta(
