@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.columns import percent_rate, utc_date
-from clickflow.operators import dedup, joins, metrics, profiles, reports, stats, windows
+from clickflow.operators import dedup, joins, lead_time, metrics, products, profiles, reports, stats, windows
 from clickflow.plans import layers
 from clickflow.session import new_work_dir, path_bytes, use_utc
 from clickflow.sources.tables import read_events, read_landing, table_path
@@ -238,11 +238,41 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(_events(spark, data_dir), new_work_dir(spark, "recommendations"))
 
 
+def purchase_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every purchase how long and how often its shopper looked at the product before."""
+    return lead_time.purchase_lead_time(_events(spark, data_dir))
+
+
+def next_month_buyers(spark: SparkSession, data_dir: str, month: str = REPORT_MONTHS[1]) -> DataFrame:
+    """How likely each user of ``month`` is to buy in the month after, learned from the month before it."""
+    from clickflow.plans import buyers
+
+    events, root = _events(spark, data_dir), new_work_dir(spark, "buyers")
+    first_day = dt.date.fromisoformat(f"{month}-01")
+    buyers.fit(events, first_day - dt.timedelta(days=1), root)
+    return buyers.score(events, first_day, root)
+
+
 def monthly_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = profiles.with_month(metrics.valid_events(_events(spark, data_dir)))
     return profiles.monthly_brand_revenue(valid)
 
 
+# ------------------------------------------------------------ clean products and events
+
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product: its usual category, brand and price."""
+    return products.product_master(_events(spark, data_dir))
+
+
+def repaired_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log without repeated rows, with one brand per product and missing users filled in, written as a table."""
+    events, root = _events(spark, data_dir), new_work_dir(spark, "repaired_log")
+    products.product_master(events).write.parquet(f"{root}/products")
+    products.repaired_events(events, spark.read.parquet(f"{root}/products")).write.parquet(f"{root}/events")
+    return spark.read.parquet(f"{root}/events")
+
+
 # ------------------------------------------------------------ job C silver consumers
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,6 +556,19 @@ def daily_metrics_incremental_refresh(spark: SparkSession, data_dir: str) -> Dat
     return gold.read()
 
 
+def nightly_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold product metrics after every night's corrections and landed files went into the click log."""
+    from clickflow.plans.nightly import NightlyRun, nights
+    from clickflow.sources.tables import read_updates
+
+    updates, lines = read_updates(spark, data_dir), read_landing(spark, data_dir)
+    nightly = NightlyRun(spark, new_work_dir(spark, "nightly"))
+    nightly.start(_events(spark, data_dir))
+    for night in nights(updates, lines):
+        nightly.run(night, updates, lines)
+    return nightly.gold("product_metrics")
+
+
 # ------------------------------------------------------------ published tables and views
 
 def top_products_view(spark: SparkSession, data_dir: str) -> DataFrame:

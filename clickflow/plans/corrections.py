@@ -86,11 +86,16 @@ def corrected_by_user_time(spark: SparkSession, events: DataFrame, updates: Data
     table = VersionedTable(spark, root, EVENT_COLUMNS)
     if not path_exists(spark, f"{root}/log"):
         table.create(events, INITIAL_LOAD_TIME)
-    columns = [*EVENT_COLUMNS, "batch_id", "batch_time"]
-    table.apply_batches(latest_per_key(updates, ["batch_id", *USER_TIME_KEYS], "batch_id", columns), USER_TIME_KEYS)
+    merge_by_user_time(table, updates)
     return table
 
 
+def merge_by_user_time(table: VersionedTable, updates: DataFrame) -> list[int]:
+    """Merge each batch not merged before into ``table`` on user and second; return the new versions."""
+    columns = [*EVENT_COLUMNS, "batch_id", "batch_time"]
+    return table.apply_batches(latest_per_key(updates, ["batch_id", *USER_TIME_KEYS], "batch_id", columns), USER_TIME_KEYS)
+
+
 def changes_between(table: VersionedTable, after: int = 0, upto: int | None = None) -> DataFrame:
     """Rows inserted or updated since version ``after`` up to ``upto`` (``None``: the latest).
 

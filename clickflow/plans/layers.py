@@ -29,7 +29,7 @@ class LayerError(RuntimeError):
     """A layer of a layered job failed; the message names the layer."""
 
 
-def _run(layer: str, fn):
+def run_layer(layer: str, fn):
     try:
         return fn()
     except LayerError:
@@ -66,9 +66,9 @@ def read_brand_gold(spark: SparkSession, path: str) -> DataFrame:
 def brand_revenue_layers(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Run job A under ``root``; return gold, total price per brand, descending."""
     bronze, silver, gold = f"{root}/bronze", f"{root}/silver", f"{root}/gold"
-    _run("bronze", lambda: brand_bronze(events, bronze))
-    _run("silver", lambda: brand_silver(spark, bronze, silver))
-    _run("gold", lambda: brand_gold(spark, silver, gold))
+    run_layer("bronze", lambda: brand_bronze(events, bronze))
+    run_layer("silver", lambda: brand_silver(spark, bronze, silver))
+    run_layer("gold", lambda: brand_gold(spark, silver, gold))
     return read_brand_gold(spark, gold)
 
 
@@ -92,9 +92,9 @@ def event_count_layers(spark: SparkSession, landing: DataFrame, root: str, runs:
     """Run job B under ``root`` (bronze ``runs`` times); return gold rows per event type."""
     bronze, silver, gold = f"{root}/bronze", f"{root}/silver", f"{root}/gold"
     for _ in range(runs):
-        _run("bronze", lambda: count_bronze(landing, bronze))
-    _run("silver", lambda: count_silver(spark, bronze, silver))
-    _run("gold", lambda: count_gold(spark, silver, gold))
+        run_layer("bronze", lambda: count_bronze(landing, bronze))
+    run_layer("silver", lambda: count_silver(spark, bronze, silver))
+    run_layer("gold", lambda: count_gold(spark, silver, gold))
     return spark.read.parquet(gold)
 
 
@@ -155,14 +155,14 @@ def run_product_layer(
         return spark.table(table)
 
     if layer == "bronze":
-        _run(layer, lambda: save_table(stamp(source(), load_time), BRONZE_TABLE, paths[BRONZE_TABLE]))
+        run_layer(layer, lambda: save_table(stamp(source(), load_time), BRONZE_TABLE, paths[BRONZE_TABLE]))
         return LayerResult(layer, BRONZE_TABLE, paths[BRONZE_TABLE])
     if layer == "silver":
         bronze = previous(BRONZE_TABLE)
-        _run(layer, lambda: save_table(product_silver(bronze), SILVER_TABLE, paths[SILVER_TABLE]))
+        run_layer(layer, lambda: save_table(product_silver(bronze), SILVER_TABLE, paths[SILVER_TABLE]))
         return LayerResult(layer, SILVER_TABLE, paths[SILVER_TABLE])
     silver = previous(SILVER_TABLE)
-    _run(layer, lambda: save_table(product_gold(silver), GOLD_TABLE, paths[GOLD_TABLE]))
+    run_layer(layer, lambda: save_table(product_gold(silver), GOLD_TABLE, paths[GOLD_TABLE]))
     return LayerResult(layer, GOLD_TABLE, paths[GOLD_TABLE])
 
 

@@ -32,6 +32,7 @@ from its time.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,9 @@ _CV = "_cv"
 _CHANGE = "_change"
 _ALIKE = "_alike"
 
+#: Operation of versions that :meth:`VersionedTable.append` made.
+APPEND = "APPEND"
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -257,6 +261,17 @@ class VersionedTable:
         change = F.when(F.col(_FIRST_V) > after, "insert").otherwise("update")
         return new.join(old, first, "left").select(change.alias("change"), "old", "new")
 
+    def differences(self, after: int, upto: int) -> DataFrame:
+        """What turns version ``after`` into ``upto``: rows added with ``sign`` 1 and rows taken away with -1.
+
+        A row that came and went in between is there with both signs, so sums come out right.
+        """
+        for v in (after, upto):
+            self._check_readable(v)
+        sides = [(self._changes("rows", after, upto), 1), (self._changes("closed", after, upto), -1)]
+        signed = [rows.select(*self.columns, F.lit(sign).alias("sign")) for rows, sign in sides if rows is not None]
+        return reduce(DataFrame.unionByName, signed) if signed else self._base(self.oldest_readable()).limit(0).select(*self.columns, F.lit(1).alias("sign"))
+
     # ---------------------------------------------------------- writes
 
     def create(self, rows: DataFrame, at: dt.datetime) -> None:
@@ -293,7 +308,7 @@ class VersionedTable:
         # Rows are counted as they are written.
         staging = f"{self.root}/staging/v={v}"
         alike = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        found, written = Observation(), Observation()
+        found = Observation()
         matched = matched_rows(touched, src.withColumn(_ALIKE, alike), keys).observe(
             found, F.count(F.lit(1)).alias("updated"), F.count_if(F.col(f"s_{_ALIKE}") > 1).alias("conflicting")
         )
@@ -317,15 +332,27 @@ class VersionedTable:
         )
         hit_keys = matched.select(*[F.col(f"s_{k}").alias(k) for k in keys])
         inserted = unmatched_source(src, hit_keys, keys).withColumn(_CHANGE, F.lit("insert"))
-        added = replacements.unionByName(inserted, allowMissingColumns=True).withColumns(
-            {_V: F.lit(v).cast("long"), _RID: F.monotonically_increasing_id(), _DATE: F.to_date("event_time")}
-        )
+        ins = self._add_rows(replacements.unionByName(inserted, allowMissingColumns=True), v)
+        upd = found.get.get("updated") or 0
+        self._append_meta("log", LOG_SCHEMA, (v, in_utc(at), "MERGE", batch_id, ins, upd, prev_total + ins))
+        return v
+
+    def _add_rows(self, rows: DataFrame, v: int) -> int:
+        """Store the rows that version ``v`` adds; return how many of them are inserts."""
+        written = Observation()
+        added = rows.withColumns({_V: F.lit(v).cast("long"), _RID: F.monotonically_increasing_id(), _DATE: F.to_date("event_time")})
         added = added.withColumns({_FIRST_V: F.coalesce(_FIRST_V, _V), _FIRST_RID: F.coalesce(_FIRST_RID, _RID)})
         added = added.observe(written, F.count_if(F.col(_CHANGE) == "insert").alias("inserted"))
         self._write(added, f"{self.root}/rows/{_CV}={v}")
-
-        ins, upd = written.get.get("inserted") or 0, found.get.get("updated") or 0
-        self._append_meta("log", LOG_SCHEMA, (v, in_utc(at), "MERGE", batch_id, ins, upd, prev_total + ins))
+        return written.get.get("inserted") or 0
+
+    def append(self, rows: DataFrame, at: dt.datetime) -> int:
+        """Insert ``rows``, whatever the table holds already, as a new version; return it."""
+        prev, prev_total = self._versions()[-1]
+        v, unknown = prev + 1, F.lit(None).cast("long")
+        inserted = rows.select(*self.columns, unknown.alias(_FIRST_V), unknown.alias(_FIRST_RID), F.lit("insert").alias(_CHANGE))
+        ins = self._add_rows(inserted, v)
+        self._append_meta("log", LOG_SCHEMA, (v, in_utc(at), APPEND, None, ins, 0, prev_total + ins))
         return v
 
     def processed_batches(self) -> set[int]:

@@ -90,7 +90,7 @@ def ingest(parsed: DataFrame, good_path: str, quarantine_path: str) -> None:
     good_lines(parsed).write.mode("overwrite").parquet(good_path)
 
 
-def _landing_date() -> Column:
+def landing_date() -> Column:
     return F.to_date(F.regexp_extract("source_file", LANDING_DATE_PATTERN, 1))
 
 
@@ -103,7 +103,7 @@ def audited_lines(parsed: DataFrame) -> DataFrame:
         F.lit(1).alias("n"),
         F.col("is_header").cast("int").alias("h"),
         (~F.col("is_header") & F.col("reject_reason").isNotNull()).cast("int").alias("r"),
-        (good & (F.to_date("event_time") < _landing_date())).cast("int").alias("l"),
+        (good & (F.to_date("event_time") < landing_date())).cast("int").alias("l"),
     )
 
 
@@ -117,7 +117,7 @@ def audit_of(lines: DataFrame, different: Column) -> DataFrame:
         F.sum("l").cast("long").alias("late_lines"),
     )
     counts = ["lines", "header_lines", "rejected_lines", "repeated_lines", "late_lines"]
-    return sums.select("source_file", _landing_date().alias("landing_date"), *counts)
+    return sums.select("source_file", landing_date().alias("landing_date"), *counts)
 
 
 def file_audit(parsed: DataFrame) -> DataFrame:
