@@ -56,15 +56,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers of the folders ``<prefix><number>`` below ``path`` that were written to the end, in order."""
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names below ``path`` that begin with ``prefix``; none if there is no such folder."""
     jvm = spark.sparkContext._jvm
-    if not path_exists(spark, path):
-        return []
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(hpath)]
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n for n in names if n.startswith(prefix)]
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` below ``path`` that were written to the end, in order."""
+    return sorted(int(n[len(prefix):]) for n in subfolders(spark, path, prefix) if path_exists(spark, f"{path}/{n}/_SUCCESS"))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

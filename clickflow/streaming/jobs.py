@@ -21,18 +21,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickflow.functions.columns import MONEY, least_row, product_name
 from clickflow.operators.dedup import keep_least_per_key
 from clickflow.plans.corrections import SESSION_TIME_KEYS, INITIAL_LOAD_TIME
 from clickflow.plans.versioned import VersionedTable
 from clickflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDING_SCHEMA
-from clickflow.session import complete_folders, delete_path, is_file, path_exists
+from clickflow.session import complete_folders, delete_path, is_file, path_exists, subfolders
 from clickflow.sources import landing
 from clickflow.sources.tables import typed_updates
 
 BATCH_COLUMN = "micro_batch"
+_DAY = "day"
+_SILVER_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField("product_name", StringType())])
 
 
 def read_stream(
@@ -211,30 +213,52 @@ def session_dedup_silver(
     return query
 
 
-def _silver_parts(spark: SparkSession, silver: str) -> tuple[int, list[int]]:
-    """The last micro-batch merged into the silver table, -1 if none is, and those after it."""
+def _merged_dates(spark: SparkSession, silver: str) -> dict[str, str]:
+    """The newest folder of each event date in the silver table."""
+    newest = {}
+    for batch in complete_folders(spark, f"{silver}/table", f"{BATCH_COLUMN}="):
+        folder = f"{silver}/table/{BATCH_COLUMN}={batch}"
+        newest |= {day: f"{folder}/{day}" for day in subfolders(spark, folder, f"{_DAY}=")}
+    return newest
+
+
+def _silver_sides(spark: SparkSession, silver: str) -> tuple[DataFrame, DataFrame, int | None]:
+    """The silver rows of event dates without and with changes that aren't merged yet, and the last such micro-batch.
+
+    A key's event time gives its date, so changes leave the other dates alone. Later
+    versions of a key only ever sort lower: the least row of table and changes is the
+    latest. Rows are put in order of time first, which also brings together each key's
+    rows and leaves few tasks writing to one date.
+    """
     merged = complete_folders(spark, f"{silver}/table", f"{BATCH_COLUMN}=")
-    last = merged[-1] if merged else -1
-    return last, [b for b in complete_folders(spark, f"{silver}/changes", f"{BATCH_COLUMN}=") if b > last]
+    newer = [b for b in complete_folders(spark, f"{silver}/changes", f"{BATCH_COLUMN}=") if not merged or b > merged[-1]]
 
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(_SILVER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], _SILVER_SCHEMA)
 
-def merge_silver_changes(spark: SparkSession, silver: str) -> None:
-    """Write the silver table anew with all changes merged, if there are any; a continuous stream's owner runs this now and then."""
-    _, newer = _silver_parts(spark, silver)
-    if newer:
-        _write_batch(read_dedup_silver(spark, silver), f"{silver}/table", newer[-1])
+    table, changes = _merged_dates(spark, silver), read([f"{silver}/changes/{BATCH_COLUMN}={b}" for b in newer])
+    # As many as days on the calendar.
+    days = {f"{_DAY}={r[0] or '__HIVE_DEFAULT_PARTITION__'}" for r in changes.select(F.to_date("event_time")).distinct().collect()}
+    rows = read([path for day, path in table.items() if day in days]).unionByName(changes)
+    touched = keep_least_per_key(rows.repartitionByRange("event_time", "user_session"), SESSION_TIME_KEYS)
+    return read([path for day, path in table.items() if day not in days]), touched, newer[-1] if newer else None
 
 
-def read_dedup_silver(spark: SparkSession, silver: str) -> DataFrame:
-    """The streamed silver: every key's least row so far, with product_name.
+def merge_silver_changes(spark: SparkSession, silver: str) -> None:
+    """Merge all changes into the silver table, writing anew only the event dates that they touch.
 
-    Later versions of a key only ever sort lower, so where changes aren't merged
-    yet, the least row of table and changes is the latest.
+    A continuous stream's owner runs this now and then.
     """
-    last, newer = _silver_parts(spark, silver)
-    parts = [f"{silver}/table/{BATCH_COLUMN}={last}"] * (last >= 0) + [f"{silver}/changes/{BATCH_COLUMN}={b}" for b in newer]
-    rows = spark.read.parquet(*parts)
-    return keep_least_per_key(rows, SESSION_TIME_KEYS) if newer else rows
+    _, touched, last = _silver_sides(spark, silver)
+    if last is not None:
+        dated = touched.withColumn(_DAY, F.to_date("event_time"))
+        dated.write.mode("overwrite").partitionBy(_DAY).parquet(f"{silver}/table/{BATCH_COLUMN}={last}")
+
+
+def read_dedup_silver(spark: SparkSession, silver: str) -> DataFrame:
+    """The streamed silver: every key's least row so far, with product_name."""
+    settled, touched, last = _silver_sides(spark, silver)
+    return settled if last is None else settled.unionByName(touched)
 
 
 # ------------------------------------------------------------ hourly revenue

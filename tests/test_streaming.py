@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickflow import jobs
 from clickflow.plans import corrections, layers
-from clickflow.session import complete_folders, new_work_dir
+from clickflow.session import complete_folders, new_work_dir, subfolders
 from clickflow.sources import landing
 from clickflow.sources.tables import read_events, read_landing, read_updates
 from clickflow.streaming import jobs as streams
@@ -86,8 +86,20 @@ def test_dedup_silver_keeps_one_row_per_key(spark, events):
     assert got.count() == want.count()
     assert got.groupBy(*keys).count().where("count > 1").count() == 0
     _same(got, want.drop("ingestion_ts"))
-    stored = complete_folders(spark, f"{root}/silver/table", "micro_batch=")
-    _same(spark.read.parquet(f"{root}/silver/table/micro_batch={stored[-1]}"), got)
+    assert "changes" not in " ".join(got.inputFiles())  # all are merged
+
+
+def test_late_rows_rewrite_only_their_dates(spark, events):
+    root = new_work_dir(spark, "test_stream")
+    days = events.where("event_time >= '2024-11-01' AND event_time < '2024-11-08'")
+    late = F.to_date("event_time").isin("2024-11-02", "2024-11-05") & (F.xxhash64("user_session") % 2 == 0)
+    for part in (~late, late):
+        days.where(part | part.isNull()).write.mode("append").parquet(f"{root}/landing")
+        streams.session_dedup_silver(spark, f"{root}/landing", f"{root}/silver", f"{root}/checkpoint")
+    first, second = complete_folders(spark, f"{root}/silver/table", "micro_batch=")
+    assert len(subfolders(spark, f"{root}/silver/table/micro_batch={first}", "day=")) == 7
+    assert sorted(subfolders(spark, f"{root}/silver/table/micro_batch={second}", "day=")) == ["day=2024-11-02", "day=2024-11-05"]
+    _same(streams.read_dedup_silver(spark, f"{root}/silver"), layers.product_silver(layers.stamp(days, None)).drop("ingestion_ts"))
 
 
 def test_file_audit_counts_lines_that_come_in_portions(spark, small_dir):
