@@ -68,9 +68,10 @@ def train(reviews: DataFrame, root: str) -> tuple[DataFrame, str]:
     rows = labelled_reviews(reviews)
     train_rows = rows.where(~F.col("holdout"))
     test_rows = rows.where(F.col("holdout"))
-    model = _pipeline().fit(train_rows)
     path = f"{root}/models/sentiment"
-    model.write().overwrite().save(path)
+    _pipeline().fit(train_rows).write().overwrite().save(path)
+    # A freshly fitted model refers to its session, which can't always be sent to tasks; the saved one doesn't.
+    model = PipelineModel.load(path)
     majority = train_rows.groupBy("label").count().orderBy(F.desc("count"), F.desc("label")).first()["label"]
     scored = model.transform(test_rows)
     scored = scored.withColumn("predicted", (positive_score(scored) >= 0.5).cast("double"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickflow import jobs
@@ -129,3 +130,22 @@ def test_sentiment_beats_majority_and_labels_consistently(spark, medium_dir):
     both = reviews.join(scored, "review_id").where("sentiment IS NOT NULL AND label IS NOT NULL")
     assert measured["labelled"] == both.count()
     assert measured["correct"] == both.where("sentiment = label").count()
+
+
+@pytest.fixture
+def made_up_reviews(spark, tmp_path):
+    """A folder of tables with made-up reviews, in a session that has counted rows while it wrote them."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    good = F.col("id") % 2 == 0
+    reviews = spark.range(40).select(
+        F.col("id").alias("review_id"), F.lit(1).alias("product_id"), F.lit(1).alias("user_id"), F.lit("2024-10-01").cast("timestamp").alias("review_time"),
+        F.lit(3).alias("rating"), F.when(good, "works great").otherwise("broke soon").alias("review_text"), F.when(good, "positive").otherwise("negative").alias("sentiment"),
+    )
+    reviews.write.parquet(str(tmp_path / "product_reviews.parquet"))
+    return str(tmp_path)
+
+
+def test_sentiment_training_after_rows_were_counted(spark, made_up_reviews):
+    assert jobs.review_sentiment_training(spark, made_up_reviews).collect() == [(32, 8, 1.0, 0.5)]
