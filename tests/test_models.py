@@ -149,3 +149,8 @@ def made_up_reviews(spark, tmp_path):
 
 def test_sentiment_training_after_rows_were_counted(spark, made_up_reviews):
     assert jobs.review_sentiment_training(spark, made_up_reviews).collect() == [(32, 8, 1.0, 0.5)]
+
+
+def test_sentiment_scoring_after_rows_were_counted(spark, made_up_reviews):
+    labels = {r["review_id"]: r["label"] for r in jobs.review_sentiment_scoring(spark, made_up_reviews).collect()}
+    assert labels == {k: "negative" if k % 2 else "positive" for k in range(40)}
