@@ -154,3 +154,7 @@ def test_sentiment_training_after_rows_were_counted(spark, made_up_reviews):
 def test_sentiment_scoring_after_rows_were_counted(spark, made_up_reviews):
     labels = {r["review_id"]: r["label"] for r in jobs.review_sentiment_scoring(spark, made_up_reviews).collect()}
     assert labels == {k: "negative" if k % 2 else "positive" for k in range(40)}
+
+
+def test_sentiment_accuracy_after_rows_were_counted(spark, made_up_reviews):
+    assert jobs.sentiment_accuracy(spark, made_up_reviews).collect() == [(40, 40, 1.0)]
