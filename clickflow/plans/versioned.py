@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators.merge import matched_rows, unmatched_source
-from clickflow.session import delete_path, in_utc, path_exists
+from clickflow.session import delete_path, files_kept_open, in_utc, path_exists
 
 _V = "_v"
 _RID = "_rid"
@@ -142,7 +142,8 @@ class VersionedTable:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        with files_kept_open(self.spark):
+            writer.parquet(path)
         self._made.add(path)
 
     def _append_meta(self, name: str, schema: T.StructType, row: tuple) -> None:

@@ -4,10 +4,32 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+#: Files that a task of a partitioned write keeps open at once; rows of further partitions are sorted first.
+OPEN_FILES = 100
+
+
+@contextmanager
+def files_kept_open(spark: SparkSession, files: int = OPEN_FILES) -> Iterator[None]:
+    """Partitioned writes inside keep a file open per partition value.
+
+    By default a task sorts all its rows by partition before it writes them, and
+    so holds them in memory or spills them.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def use_utc(spark: SparkSession) -> None:
     """All shop times are UTC; dates and hours are taken in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
