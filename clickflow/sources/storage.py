@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickflow.session import files_kept_open
+
 
 class SchemaMismatchError(ValueError):
     """An append whose columns or types differ from the stored table."""
@@ -18,7 +20,8 @@ def write_path(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    with files_kept_open(df.sparkSession):
+        writer.save(path)
 
 
 def save_table(
@@ -32,7 +35,8 @@ def save_table(
     writer = df.write.mode(mode).format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with files_kept_open(df.sparkSession):
+        writer.saveAsTable(name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
