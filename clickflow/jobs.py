@@ -480,6 +480,8 @@ def landed_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # Instants the version jobs use when the caller gives none.
 AS_OF_TIME = dt.datetime(2024, 12, 3, 12, 0, 0)
 RETENTION_NOW = dt.datetime(2024, 12, 11, 0, 0, 0)
+# Stands for the version that the first accepted batch made.
+FIRST_CORRECTED = "first corrected"
 
 
 def _corrected(spark: SparkSession, data_dir: str):
@@ -513,9 +515,15 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.load_history(_corrected(spark, data_dir))
 
 
-def read_as_of_version(spark: SparkSession, data_dir: str, version: int | None = 1) -> DataFrame:
-    """The corrected click log at ``version`` (``None``: the latest)."""
+def read_as_of_version(spark: SparkSession, data_dir: str, version: int | str | None = FIRST_CORRECTED) -> DataFrame:
+    """The corrected click log at ``version`` (``None``: the latest).
+
+    Without a version it is read as the first accepted batch left it, or as it was
+    loaded if every batch was rejected. A given version that doesn't exist is an error.
+    """
     table = _corrected(spark, data_dir)
+    if version == FIRST_CORRECTED:
+        version = min(1, table.current_version())
     return table.read_version(table.current_version() if version is None else version)
 
 

@@ -30,3 +30,12 @@ def test_partitioned_writes_do_not_sort(spark):
         assert "Sort [" not in spark.sql(insert).first()[0]
     assert "Sort [" in spark.sql(insert).first()[0]
     spark.sql("DROP TABLE test_parts")
+
+
+def test_log_as_of_a_version_when_every_batch_was_rejected(spark, tmp_path):
+    events = _events(spark, ("view", 1, "b"))
+    events.write.parquet(str(tmp_path / "shop_events.parquet"))
+    batch = [F.lit(1).alias("batch_id"), F.lit(INITIAL_LOAD_TIME).alias("batch_time"), "*", F.lit("price").alias("change_reason")]
+    # Both corrections are for the one event, so their batch is rejected.
+    events.union(events).select(*batch).write.parquet(str(tmp_path / "event_updates.parquet"))
+    assert jobs.read_as_of_version(spark, str(tmp_path)).collect() == events.collect()
