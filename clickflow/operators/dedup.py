@@ -23,16 +23,14 @@ def keep_least_per_key(df: DataFrame, keys: list[str], order: list[str] | None =
 
     Rows compare by ``order`` (default: all columns in table order), field by
     field, NULL lowest, strings by code point. The result is deterministic and
-    running it again on its own output changes nothing.
+    running it again on its own output changes nothing. Keys are equal within a
+    group, so only the other columns are compared, and no key is shuffled twice.
     """
-    order = order or df.columns
-    rest = [c for c in df.columns if c not in keys]
-    picked = (
-        df.groupBy(*keys)
-        .agg(F.min(least_row(order + [c for c in rest if c not in order])).alias("_least"))
-        .select(*[F.col(f"_least.{c}").alias(c) for c in order + [c for c in rest if c not in order]])
-    )
-    return picked.select(*df.columns)
+    rest = [c for c in dict.fromkeys([*(order or []), *df.columns]) if c not in keys]
+    if not rest:
+        return df.distinct()
+    picked = df.groupBy(*keys).agg(F.min(least_row(rest)).alias("_least"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_least.{c}").alias(c) for c in df.columns])
 
 
 # One row per (user_id, event_time), the least in table order with NULL lowest.

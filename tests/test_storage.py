@@ -32,6 +32,14 @@ def test_partitioned_writes_do_not_sort(spark):
     spark.sql("DROP TABLE test_parts")
 
 
+def test_least_rows_carry_their_keys_once(spark):
+    events = _events(spark, ("view", 2, "b"), ("cart", 3, "a"), ("cart", 1, "a"))
+    least = keep_least_per_key(events, ["user_session", "event_time"])
+    assert [(r["event_type"], r["product_id"], r["user_session"]) for r in least.collect()] == [("cart", 1, "s")]
+    assert least.columns == events.columns
+    assert "user_session" not in _plan(least).split("min(struct(")[1].split("))")[0]
+
+
 def test_log_as_of_a_version_when_every_batch_was_rejected(spark, tmp_path):
     events = _events(spark, ("view", 1, "b"))
     events.write.parquet(str(tmp_path / "shop_events.parquet"))
