@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.merge import BROADCAST_BYTES, held_bytes
+
 
 def clean_brand() -> Column:
     """The brand without surrounding white space and in lower case; NULL if nothing is left."""
@@ -41,14 +43,18 @@ def repaired_events(events: DataFrame, products: DataFrame) -> DataFrame:
 
     An event without a user gets its session's, if the session has exactly one.
     Only those few events are joined with the sessions. Events that become equal
-    by these repairs all stay.
+    by these repairs all stay. If the brands' measured size allows, every task gets
+    a copy of them and the log isn't shuffled for them.
     """
     nameless = F.col("user_id").isNull() & F.col("user_session").isNotNull()
     sessions = events.where("user_id IS NOT NULL AND user_session IS NOT NULL").groupBy("user_session")
     users = sessions.agg(F.min("user_id").alias("first"), F.max("user_id").alias("last")).where("first = last")
     filled = events.where(nameless).distinct().join(users, "user_session", "left").withColumn("user_id", F.col("first"))
     rows = events.where(~nameless).distinct().unionByName(filled.select(*events.columns))
-    return rows.drop("brand").join(products.select("product_id", "brand"), "product_id", "left").select(*events.columns)
+    brands = products.where("brand IS NOT NULL").select("product_id", "brand")
+    if held_bytes(brands) <= BROADCAST_BYTES:
+        brands = F.broadcast(brands)
+    return rows.drop("brand").join(brands, "product_id", "left").select(*events.columns)
 
 
 # Each column's values ranked by how often the product's different rows have them.

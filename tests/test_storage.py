@@ -40,6 +40,18 @@ def test_least_rows_carry_their_keys_once(spark):
     assert "user_session" not in _plan(least).split("min(struct(")[1].split("))")[0]
 
 
+def test_repairs_send_small_brands_to_every_task(spark):
+    events = _events(spark, ("view", 1, "B"), ("view", 1, "B"), ("view", 2, "c"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        repaired = repaired_events(events, spark.createDataFrame([(1, "b"), (2, None)], "product_id long, brand string"))
+        assert "BroadcastHashJoin [product_id" in _plan(repaired)
+        assert sorted((r["product_id"], r["brand"]) for r in repaired.collect()) == [(1, "b"), (2, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_log_as_of_a_version_when_every_batch_was_rejected(spark, tmp_path):
     events = _events(spark, ("view", 1, "b"))
     events.write.parquet(str(tmp_path / "shop_events.parquet"))
