@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.zorder import file_count, zorder
 from clickflow.session import path_bytes, sql_string
-from clickflow.sources.storage import save_table
+from clickflow.sources.storage import COMPRESSION, save_table
 
 # Target size of a compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -87,7 +87,7 @@ def partitioned_clustered_copy(
     table = spark.table(name)
     n = _files_to_write(spark, name, target_file_bytes)
     laid_out = zorder(table, list(columns), n, partition_by=[partition_column])
-    laid_out.write.mode("errorifexists").options(**bloom_filters(list(columns))).partitionBy(partition_column).parquet(clustered_path)
+    laid_out.write.mode("errorifexists").option("compression", COMPRESSION).options(**bloom_filters(list(columns))).partitionBy(partition_column).parquet(clustered_path)
     repoint(spark, name, clustered_path, partition_by=[partition_column])
 
 

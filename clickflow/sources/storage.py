@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from clickflow.session import files_kept_open
 
 
+#: Tables of the log's size are stored with this; it takes about a third less space than Spark's default.
+COMPRESSION = "zstd"
+
+
 class SchemaMismatchError(ValueError):
     """An append whose columns or types differ from the stored table."""
 
@@ -32,7 +36,7 @@ def save_table(
     partition_by: list[str] | None = None,
 ) -> None:
     """Create, replace, append to or (mode ``ignore``) create-if-missing a named table at ``path``."""
-    writer = df.write.mode(mode).format("parquet").option("path", path)
+    writer = df.write.mode(mode).format("parquet").option("path", path).option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with files_kept_open(df.sparkSession):
