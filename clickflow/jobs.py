@@ -14,10 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.columns import percent_rate, utc_date
+from clickflow.functions.columns import percent_rate, product_name, utc_date
 from clickflow.operators import dedup, joins, lead_time, metrics, products, profiles, reports, stats, windows
 from clickflow.plans import layers
 from clickflow.session import new_work_dir, path_bytes, use_utc
+from clickflow.sources.storage import COMPRESSION
 from clickflow.sources.tables import read_events, read_landing, table_path
 
 # Load time stamped on job C's bronze when a job does not pass its own.
@@ -277,15 +278,18 @@ def repaired_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'event_features')}/silver"
-    product_silver_of(spark, data_dir).write.parquet(path)
-    feats = spark.read.parquet(path).withColumns(
+    product_silver_of(spark, data_dir).write.option("compression", COMPRESSION).parquet(path)
+    silver, since = spark.read.parquet(path), "time_since_first_view"
+    # The name and the other features follow from the row, so they aren't shuffled with it.
+    feats = windows.seconds_since_first(silver.drop("product_name"), out=since).withColumns(
         {
+            "product_name": product_name(),
             "hour": F.hour("event_time"),
             "day_of_week": F.dayofweek("event_time"),
             "price_log": F.log1p("price"),
         }
     )
-    return windows.seconds_since_first(feats, out="time_since_first_view")
+    return feats.select(*silver.columns, "hour", "day_of_week", "price_log", since)
 
 
 def weekend_activity(spark: SparkSession, data_dir: str) -> DataFrame:
