@@ -270,7 +270,7 @@ def repaired_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log without repeated rows, with one brand per product and missing users filled in, written as a table."""
     events, root = _events(spark, data_dir), new_work_dir(spark, "repaired_log")
     products.product_master(events).write.parquet(f"{root}/products")
-    products.repaired_events(events, spark.read.parquet(f"{root}/products")).write.parquet(f"{root}/events")
+    products.repaired_events(events, spark.read.parquet(f"{root}/products")).write.option("compression", COMPRESSION).parquet(f"{root}/events")
     return spark.read.parquet(f"{root}/events")
 
 

@@ -47,8 +47,11 @@ def repaired_events(events: DataFrame, products: DataFrame) -> DataFrame:
     a copy of them and the log isn't shuffled for them.
     """
     nameless = F.col("user_id").isNull() & F.col("user_session").isNotNull()
-    sessions = events.where("user_id IS NOT NULL AND user_session IS NOT NULL").groupBy("user_session")
-    users = sessions.agg(F.min("user_id").alias("first"), F.max("user_id").alias("last")).where("first = last")
+    named = events.where("user_id IS NOT NULL AND user_session IS NOT NULL").select("user_session", "user_id")
+    asked = events.where(nameless).select("user_session").distinct()
+    if held_bytes(asked) <= BROADCAST_BYTES:
+        named = named.join(F.broadcast(asked), "user_session", "left_semi")
+    users = named.groupBy("user_session").agg(F.min("user_id").alias("first"), F.max("user_id").alias("last")).where("first = last")
     filled = events.where(nameless).distinct().join(users, "user_session", "left").withColumn("user_id", F.col("first"))
     rows = events.where(~nameless).distinct().unionByName(filled.select(*events.columns))
     brands = products.where("brand IS NOT NULL").select("product_id", "brand")
