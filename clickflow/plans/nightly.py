@@ -83,7 +83,9 @@ class NightlyRun:
         parsed = landing.parse_lines(different_lines(landed), keep=[LINE]).where(~F.col("is_header"))
         loaded = self.lines()
         if loaded is not None:
-            parsed = parsed.join(loaded.select(LINE), LINE, "left_anti").select(*parsed.columns)
+            # A digest has the file's name in it, so only lines of the same night can be the same.
+            known = loaded.where(landing.landing_date() == F.lit(night)).select(LINE)
+            parsed = parsed.join(known, LINE, "left_anti").select(*parsed.columns)
         stored = f"{self.root}/lines/load={self.log.current_version() + 1}"
         kind = F.when(F.col("reject_reason").isNull(), GOOD).otherwise(QUARANTINE)
         parsed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(stored)
