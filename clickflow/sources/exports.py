@@ -23,12 +23,27 @@ CSV_FORMAT = {
 }
 
 
+def _has_row_on_each_line(spark: SparkSession, path: str) -> bool:
+    """Whether each line of the export is one row: none is blank, and no field has a line break.
+
+    A line that ends inside a quoted field has an odd number of quotes.
+    """
+    line = F.col("value")
+    odd_quotes = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    inner_return = F.instr(line, "\r").between(1, F.length(line) - 1)
+    blank = ~line.rlike("[^\\x00-\\x20]")
+    return not spark.read.text(path, lineSep="\n").agg(F.max(odd_quotes | inner_return | blank)).first()[0]
+
+
 def read_as_text(spark: SparkSession, exports: list[str]) -> DataFrame:
     """All rows of the exports, every column that any of them has, as text.
 
-    Each export's own header names its columns, so their order may differ.
+    Each export's own header names its columns, so their order may differ. Several
+    tasks share a large file, unless its export has line breaks in fields.
     """
-    parts = [spark.read.options(**CSV_FORMAT).csv(path) for path in exports]
+    parts = [
+        spark.read.options(**CSV_FORMAT | {"multiLine": not _has_row_on_each_line(spark, path)}).csv(path) for path in exports
+    ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 

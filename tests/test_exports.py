@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from clickflow.session import new_work_dir
 from clickflow.sources.exports import CSV_FORMAT, load_exports, read_as_text
 
@@ -33,3 +36,20 @@ def test_values_come_back_unchanged(spark):
     assert micros == {int(dt.datetime(2024, 10, 3, 10, 15, 2, tzinfo=dt.timezone.utc).timestamp() * 1e6)}
     assert read_as_text(spark, exports).where("extra = 'x'").count() == 1
     spark.sql("DROP TABLE test_loaded_events")
+
+
+@pytest.mark.parametrize("brand", ["acme, inc", "two\nlines", "two\rlines"])
+def test_tasks_share_a_large_file_if_each_line_is_a_row(spark, brand):
+    path = f"{new_work_dir(spark, 'test_exports')}/a"
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("product_id"), F.lit(brand).alias("brand"))
+    rows.coalesce(1).write.options(**CSV_FORMAT).csv(path)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "10000")
+        read = read_as_text(spark, [path])
+        tasks = read.rdd.getNumPartitions()
+        assert sorted(read.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks > 1 if brand == "acme, inc" else tasks == 1
